@@ -127,29 +127,39 @@ def clean_meeting_reports(parsed: DataFrame) -> DataFrame:
     ``duration_minutes`` is the stay in minutes rounded half to even to one
     decimal and ``calculated_duration`` renders it as ``H:MM:SS`` after whole
     days; a NULL role stays.
+
+    Each line is parsed inside the array it came in, and the parsed structs
+    are then exploded.  Later filters (such as the staging checks) can then
+    only be pushed down as far as the explode, where the parsed values are
+    plain struct fields, instead of repeating the parse inside the filter.
     """
-    # Failed files explode to no rows; a filter here would be pushed into
-    # the parse and repeat it.
-    rows = parsed.select(
-        "path", "_header", F.explode(F.when(F.col("failure").isNull(), F.col("_data"))).alias("_line"))
-    fields = F.split(F.col("_line"), "\t", -1)
-    rows = rows.select("path", *[blank_to_null(_field(fields, F.col("_header"), h)).alias(n)
-                                 for h, n in PARTICIPANT_FIELDS])
-    secs = seconds_between("first_join", "last_leave")
-    rows = rows.select(
-        "path", "name",
-        parse_meeting_stamp("first_join_text").alias("first_join"),
-        parse_meeting_stamp("last_leave_text").alias("last_leave"),
-        "in_meeting_duration", "email", "participant_id",
-        strip_unicode("role").alias("role"),
-    )
-    rows = rows.withColumn("_secs", secs)
-    organizer = F.lower(F.col("role")) == F.lit("organizer")
-    return rows.where(~F.coalesce(organizer, F.lit(False))).select(
-        *CLEAN_ATTENDANCE_COLUMNS[:8],
-        timedelta_text(F.col("_secs")).alias("calculated_duration"),
-        (round_half_even_div(F.col("_secs"), 6) / F.lit(10.0)).alias("duration_minutes"),
-    )
+    def parse_line(line):
+        fields = F.split(line, "\t", -1)
+        cell = {n: blank_to_null(_field(fields, F.col("_header"), h)) for h, n in PARTICIPANT_FIELDS}
+        return F.struct(
+            cell["name"].alias("name"),
+            parse_meeting_stamp(cell["first_join_text"]).alias("first_join"),
+            parse_meeting_stamp(cell["last_leave_text"]).alias("last_leave"),
+            cell["in_meeting_duration"].alias("in_meeting_duration"),
+            cell["email"].alias("email"),
+            cell["participant_id"].alias("participant_id"),
+            strip_unicode(cell["role"]).alias("role"),
+        )
+
+    def measure(row):
+        secs = seconds_between(row["first_join"], row["last_leave"])
+        return F.struct(
+            *[row[c].alias(c) for c in CLEAN_ATTENDANCE_COLUMNS[1:8]],
+            timedelta_text(secs).alias("calculated_duration"),
+            (round_half_even_div(secs, 6) / F.lit(10.0)).alias("duration_minutes"),
+        )
+
+    def keep(row):
+        return ~F.coalesce(F.lower(row["role"]) == F.lit("organizer"), F.lit(False))
+
+    valid = F.when(F.col("failure").isNull(), F.col("_data"))
+    rows = F.transform(F.filter(F.transform(valid, parse_line), keep), measure)
+    return parsed.select("path", F.inline(rows))
 
 
 def clean_output_name(path) -> F.Column:
