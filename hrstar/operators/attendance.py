@@ -12,6 +12,7 @@ import datetime as _dt
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hrstar.functions.text import blank_to_null, strip_unicode, too_wide
 from hrstar.functions.times import (
@@ -78,7 +79,10 @@ def _udf_helpers():
 
 participants_section, _cut = _udf_helpers()
 # Arrow-batched: one call per batch of report files.
-cut_participants = F.pandas_udf(_cut, "struct<section: array<string>, failure: string>")
+cut_participants = F.pandas_udf(_cut, T.StructType([
+    T.StructField("section", T.ArrayType(T.StringType())),
+    T.StructField("failure", T.StringType()),
+]))
 
 
 def _field(fields, header, name):
