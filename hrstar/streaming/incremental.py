@@ -49,7 +49,7 @@ def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of one table in ``folder``, a few files per batch."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", max_files)
