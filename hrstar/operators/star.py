@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hrstar.functions.text import name_key
 from hrstar.functions.times import seconds_between
+from hrstar.operators.keys import assign_keys
 
 
 def dim_employee(employees: DataFrame, coordinators: DataFrame, dev_mentors: DataFrame,
@@ -64,17 +65,22 @@ def file_session_of(source_file) -> F.Column:
 def dim_session(attendance: DataFrame) -> DataFrame:
     """One session per (join date, discipline), numbered globally and per discipline.
 
-    The numbering windows run over the aggregated sessions, which number
-    disciplines times training days, not over attendance rows.
+    The numbering runs over the aggregated sessions, which number
+    disciplines times training days, not over attendance rows.  The global
+    number comes from range-partitioned keys, so no step gathers every
+    session into one task; the number within a discipline is a window per
+    discipline.
     """
     sessions = attendance.groupBy(
         F.to_date("first_join").alias("session_date"),
         discipline_of(F.col("source_file")).alias("discipline"),
     ).agg(F.min("first_join").alias("start_time"), F.max("last_leave").alias("end_time"))
-    overall = Window.orderBy(F.col("discipline").asc_nulls_last(), F.col("session_date").asc_nulls_last())
+    numbered = assign_keys(
+        sessions, [F.col("discipline").asc_nulls_last(), F.col("session_date").asc_nulls_last()],
+        "session_id")
     within = Window.partitionBy("discipline").orderBy(F.col("session_date").asc_nulls_last())
-    return sessions.select(
-        F.row_number().over(overall).cast("long").alias("session_id"),
+    return numbered.select(
+        "session_id",
         "discipline",
         "session_date",
         F.concat(F.lit("Session"), F.row_number().over(within).cast("string")).alias("session_name"),
