@@ -31,7 +31,7 @@ def _group(t: Column, pattern: str, idx: int) -> Column:
 
 
 def _parts(t: Column, pattern: str, separator: str) -> Column:
-    """Fields of ``t`` split on a one-character ``separator`` when ``t`` matches ``pattern``."""
+    """Fields of ``t`` split on the regular expression ``separator`` when ``t`` matches ``pattern``."""
     return F.when(t.rlike(pattern), F.split(t, separator, -1))
 
 
@@ -46,24 +46,27 @@ def _hour_of_12h(hour: Column, meridiem: Column) -> Column:
 
 
 def parse_day_first_12h(text: Column | str) -> Column:
-    """``dd/MM/yyyy hh:mm AM`` to ``timestamp_ntz``; NULL when it does not parse."""
-    t = col_of(text)
-    hour = _hour_of_12h(_group(t, DAY_FIRST_12H, 4), F.regexp_extract(t, DAY_FIRST_12H, 6))
-    ts = F.try_make_timestamp_ntz(
-        _group(t, DAY_FIRST_12H, 3), _group(t, DAY_FIRST_12H, 2), _group(t, DAY_FIRST_12H, 1),
-        hour, _group(t, DAY_FIRST_12H, 5), F.lit(0))
-    return F.when(t.rlike(DAY_FIRST_12H), ts)
+    """``dd/MM/yyyy hh:mm AM`` to ``timestamp_ntz``; NULL when it does not parse.
+
+    One match and one split per value: the fields of a matching text are
+    exactly the six pieces between ``/``, space and ``:``.
+    """
+    p = _parts(col_of(text), DAY_FIRST_12H, "[/ :]")
+    hour = _hour_of_12h(_int(p, 3), F.get(p, 5))
+    return F.try_make_timestamp_ntz(_int(p, 2), _int(p, 1), _int(p, 0), hour, _int(p, 4), F.lit(0))
 
 
 def parse_meeting_stamp(text: Column | str) -> Column:
-    """``M/d/yy, h:mm:ss AM`` to ``timestamp_ntz``; NULL when it does not parse."""
-    t = col_of(text)
-    hour = _hour_of_12h(_group(t, MEETING_STAMP, 4), F.regexp_extract(t, MEETING_STAMP, 7))
-    sec = _group(t, MEETING_STAMP, 6)
-    ts = F.try_make_timestamp_ntz(
-        _group(t, MEETING_STAMP, 3) + 2000, _group(t, MEETING_STAMP, 1),
-        _group(t, MEETING_STAMP, 2), hour, _group(t, MEETING_STAMP, 5), sec)
-    return F.when(t.rlike(MEETING_STAMP) & (sec < 60), ts)
+    """``M/d/yy, h:mm:ss AM`` to ``timestamp_ntz``; NULL when it does not parse.
+
+    The fields of a matching text are the seven pieces between ``/``,
+    ``, ``, ``:`` and the space before the meridiem.
+    """
+    p = _parts(col_of(text), MEETING_STAMP, ", |[/ :]")
+    hour = _hour_of_12h(_int(p, 3), F.get(p, 6))
+    sec = _int(p, 5)
+    ts = F.try_make_timestamp_ntz(_int(p, 2) + 2000, _int(p, 0), _int(p, 1), hour, _int(p, 4), sec)
+    return F.when(sec < 60, ts)
 
 
 def parse_month_first_date(text: Column | str) -> Column:

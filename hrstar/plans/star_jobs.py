@@ -14,7 +14,7 @@ from hrstar.operators import timesheets as ts
 from hrstar.plans import absence_jobs, attendance_jobs, roster_jobs, timesheet_jobs
 from hrstar.plans.context import Loaded
 from hrstar.session import job_dir
-from hrstar.sources.sinks import full_refresh
+from hrstar.sources.sinks import full_refresh, run_together
 
 
 def _row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
@@ -27,31 +27,47 @@ def _row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
 
 
 def run_star_schema(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> dict:
-    """Run every load, then write the eight star tables from the loaded tables."""
+    """Run every load, then write the eight star tables from the loaded tables.
+
+    The four loads are independent and run together; so do the tables that
+    need only loaded tables, and then the two facts that also need the
+    written employee and session dimensions.
+    """
     target_dir = target_dir or job_dir(spark, "star")
-    roster = roster_jobs.run_roster_import(spark, data_dir)
-    absence = absence_jobs.run_absence_load(spark, data_dir)["absence"]
-    attendance = attendance_jobs.run_attendance_load(spark, data_dir)["attendance"]
-    timesheet = timesheet_jobs.run_timesheet_import(spark, data_dir)["timesheet"]
+    loads = run_together({
+        "roster": lambda: roster_jobs.run_roster_import(spark, data_dir),
+        "absence": lambda: absence_jobs.run_absence_load(spark, data_dir)["absence"],
+        "attendance": lambda: attendance_jobs.run_attendance_load(spark, data_dir)["attendance"],
+        "timesheet": lambda: timesheet_jobs.run_timesheet_import(spark, data_dir)["timesheet"],
+    })
+    roster, absence = loads["roster"], loads["absence"]
+    attendance, timesheet = loads["attendance"], loads["timesheet"]
     t = Loaded(spark, data_dir).t
     employees = roster["employees"]
 
     def write(name, df):
         return full_refresh(df, f"{target_dir}/{name}", spark)
 
-    dim_emp = write("dim_employee", star.dim_employee(employees, roster["coordinators"],
-                                                      roster["dev_mentors"], roster["data_mentors"]))
-    dim_ses = write("dim_session", star.dim_session(attendance))
-    tables = {
-        "dim_employee": dim_emp,
-        "dim_session": dim_ses,
-        "fact_attendance": write("fact_attendance", star.fact_attendance(attendance, dim_emp, dim_ses)),
-        "fact_absence": write("fact_absence", star.fact_absence(absence, employees)),
-        "dim_project": write("dim_project", star.dim_project(t.projects)),
-        "dim_task": write("dim_task", star.dim_task(t.tasks)),
-        "dim_date": write("dim_date", star.dim_date(timesheet)),
-        "fact_timesheet": write("fact_timesheet", star.fact_timesheet(timesheet, dim_emp, t.projects, t.tasks)),
-    }
+    first = run_together({
+        "dim_employee": lambda: write("dim_employee", star.dim_employee(
+            employees, roster["coordinators"], roster["dev_mentors"], roster["data_mentors"])),
+        "dim_session": lambda: write("dim_session", star.dim_session(attendance)),
+        "fact_absence": lambda: write("fact_absence", star.fact_absence(absence, employees)),
+        "dim_project": lambda: write("dim_project", star.dim_project(t.projects)),
+        "dim_task": lambda: write("dim_task", star.dim_task(t.tasks)),
+        "dim_date": lambda: write("dim_date", star.dim_date(timesheet)),
+    })
+    dim_emp, dim_ses = first["dim_employee"], first["dim_session"]
+    facts = run_together({
+        "fact_attendance": lambda: write("fact_attendance",
+                                         star.fact_attendance(attendance, dim_emp, dim_ses)),
+        "fact_timesheet": lambda: write("fact_timesheet",
+                                        star.fact_timesheet(timesheet, dim_emp, t.projects, t.tasks)),
+    })
+    order = ["dim_employee", "dim_session", "fact_attendance", "fact_absence", "dim_project",
+             "dim_task", "dim_date", "fact_timesheet"]
+    merged = {**first, **facts}
+    tables = {name: merged[name] for name in order}
     return {"tables": tables, "absence": absence, "attendance": attendance,
             "timesheet": timesheet, "employees": employees, "projects": t.projects, "tasks": t.tasks}
 
@@ -82,7 +98,10 @@ def run_reports(spark: SparkSession, data_dir: str, target_dir: str | None = Non
         for by in ("employee", "project", "task", "work_type", "location", "week"):
             reports[f"{measure}_by_{by}"] = rp.timesheet_totals(
                 timesheet, dim_emp, projects, tasks, by, measure)
-    return {name: full_refresh(df, f"{target_dir}/{name}", spark) for name, df in reports.items()}
+    written = run_together({
+        name: (lambda name=name, df=df: full_refresh(df, f"{target_dir}/{name}", spark))
+        for name, df in reports.items()})
+    return {name: written[name] for name in reports}
 
 
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:

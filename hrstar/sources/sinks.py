@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hrstar.session import scratch_dir
@@ -61,3 +64,17 @@ def write_clean_csv(df: DataFrame, path: str, by: list[str]) -> None:
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+
+
+def run_together(jobs: dict[str, Callable[[], object]], max_parallel: int = 4) -> dict[str, object]:
+    """Run independent writes as concurrent Spark jobs and return their results by name.
+
+    Each job is submitted from its own driver thread, so the scheduler can
+    fill the cluster with the tasks of several small writes at once instead
+    of running them one after another.  The first failure is raised.
+    """
+    if len(jobs) <= 1 or max_parallel <= 1:
+        return {name: job() for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(jobs))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
