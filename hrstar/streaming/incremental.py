@@ -25,6 +25,7 @@ from hrstar.operators import history as hi
 from hrstar.operators import timesheets as ts
 from hrstar.session import job_dir
 from hrstar.sources.sinks import full_refresh
+from hrstar.sources.tables import spread
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -79,7 +80,7 @@ def _counts_schema() -> str:
 def absence_stream_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = ab.classify_absence_load(
-            ab.merge_absences(ab.clean_calendar_exports(batch))).persist(StorageLevel.MEMORY_AND_DISK)
+            ab.merge_absences(ab.clean_calendar_exports(spread(batch)))).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(ab.loaded_absences(classified), f"{out_dir}/absence", batch_id)
         write_batch(ab.absence_rejects(classified), f"{out_dir}/absence_rejects", batch_id)
         write_batch(ab.load_counts(classified, "absence"), f"{out_dir}/absence_counts", batch_id)
@@ -106,7 +107,7 @@ def absence_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_stream_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         loaded_at = _dt.datetime.now().replace(microsecond=0)
-        parsed = at.parse_meeting_reports(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = at.parse_meeting_reports(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         classified = at.classify_attendance_load(at.clean_meeting_reports(parsed), loaded_at)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(at.loaded_attendance(classified), f"{out_dir}/attendance", batch_id)
@@ -143,7 +144,8 @@ def timesheet_stream_handler(out_dir: str, employees: DataFrame, projects: DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table = f"{out_dir}/timesheet"
-        classified = ts.classify_timesheets(batch, employees, projects, tasks, project_tasks, as_of)
+        classified = ts.classify_timesheets(spread(batch), employees, projects, tasks, project_tasks,
+                                            as_of)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         start = F.lit(1).cast("long")
         if _exists(spark, table):
