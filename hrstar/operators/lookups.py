@@ -1,4 +1,4 @@
-"""Existence flags against reference tables, as joins Spark can plan freely."""
+"""Existence flags against lookup tables, as joins Spark can plan freely."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ def flag_exists(df: DataFrame, keys: Sequence[str], ref: DataFrame,
                 ref_keys: Sequence[str], flag: str) -> DataFrame:
     """Add boolean ``flag``: do the row's ``keys`` occur in ``ref``'s ``ref_keys``?
 
-    A NULL key never matches.  The reference side is reduced to its distinct
-    keys first, so a repeated reference row never multiplies ``df``; Spark
+    A NULL key never matches.  The lookup side is reduced to its distinct
+    keys first, so a repeated lookup row never multiplies ``df``; Spark
     broadcasts it when its statistics prove it small and shuffles otherwise.
     """
     renamed = [f"__ref_{i}" for i in range(len(keys))]
