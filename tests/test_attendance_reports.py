@@ -62,3 +62,38 @@ def test_sessions_attended_matches_python(spark, data_root, folder):
         attendance_df, lo.dim_employee, star.dim_session(attendance_df)).collect())
     assert got == want
     assert len(want) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_attendance_by_discipline_matches_python(spark, data_root, folder):
+    import os
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"{folder} tables not present")
+    lo = Loaded(spark, path)
+    attendance_df = lo.attendance
+    attendance = attendance_df.collect()
+    sessions = python_sessions(attendance)
+    names = {(d, n) for (d, _), (_, n) in sessions.items()}
+    wanted = ("ETL", "PLSQL", "RDBMS", "SDLC", "DataModeling", "SoftwareArchitecture")
+    per_key = {}
+    for r in attendance:
+        m = re.search(r"Session[0-9]+", r["source_file"] or "")
+        d = discipline(r["source_file"])
+        if (d, m.group(0) if m else None) in names and r["name"] is not None:
+            counts = per_key.setdefault(r["name"].strip(" ").lower(), dict.fromkeys(wanted, 0))
+            if d in counts:
+                counts[d] += 1
+    want = {}
+    for e in lo.dim_employee.collect():
+        counts = per_key.get(e["name"].strip(" ").lower())
+        if counts is None:
+            continue
+        row = want.setdefault(e["name"], dict.fromkeys(wanted, 0))
+        for d in wanted:
+            row[d] += counts[d]
+    got = {r["employee_name"]: {d: r[d.lower()] for d in wanted}
+           for r in rp.attendance_by_discipline(attendance_df, lo.dim_employee,
+                                                star.dim_session(attendance_df)).collect()}
+    assert got == want
+    assert len(want) > 0
