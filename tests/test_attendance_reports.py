@@ -62,6 +62,11 @@ def test_sessions_attended_matches_python(spark, data_root, folder):
         attendance_df, lo.dim_employee, star.dim_session(attendance_df)).collect())
     assert got == want
     assert len(want) > 0
+    beside = rp.sessions_attended_vs_available(
+        attendance_df, lo.dim_employee, star.dim_session(attendance_df)).collect()
+    assert {r["total_sessions_available"] for r in beside} == {len(sessions)}
+    assert sorted((r["employee_id"], r["total_sessions_attended"]) for r in beside) == [
+        (w[0], w[4]) for w in want]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
