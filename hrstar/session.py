@@ -9,29 +9,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and stage rewritten tables under it.  A local session
-    without the setting gets a fresh folder of its own; a cluster session
-    must name a shared one.
+    It is the configured folder itself, not the random subfolder that each
+    application checkpoints to, so tables and progress kept in it are found
+    again after a restart.  A local session without the setting gets a fresh
+    folder of its own; a cluster session must name a shared one.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's tables under the checkpoint root."""
-    return "/".join([checkpoint_root(spark), "hrstar", *parts])
+    """A folder for one job's tables under the shared root."""
+    return "/".join([shared_root(spark), "hrstar", *parts])
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
