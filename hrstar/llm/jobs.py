@@ -13,7 +13,9 @@ from hrstar.llm import (
     exact_dedup,
     language_id,
     mixing,
+    near_duplicates,
     packing,
+    personal_data,
     token_counts,
     topk_search,
     toxicity,
@@ -82,6 +84,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents whose five-word shingles are alike to 0.8 or more."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; every third one by hash is held out of learning."""
     docs = read_table(spark, data_dir, "documents")
@@ -89,3 +96,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(docs, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score"
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the certain spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_span_model(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def certain(kind: str) -> Column:
+        return F.filter("spans", lambda s: s["certain"] & (s["kind"] == kind))
+
+    return found.select(
+        "doc_id",
+        *(F.size(certain(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(F.filter("spans", lambda s: s["certain"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

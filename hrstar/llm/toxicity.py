@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrstar.llm.sampling import bounded_sample
@@ -156,34 +156,39 @@ def fit_toxicity_model(
             weights[stem] = row["weight"]
 
     model = ToxicityModel(weights, exceptions)
-    found = np.array([tuple(r) for r in _matched(sample, model, "label", text_col).collect()], float)
+    rows = score_toxicity(sample, model, "label", text_col).select("label", "weight", "words").collect()
+    found = np.array([tuple(r) for r in rows], float)
     model.slope = _logistic(_inputs(found[:, 1:]), found[:, 0])
     return model
 
 
-def _matched(docs: DataFrame, model: ToxicityModel, key: str, text_col: str) -> DataFrame:
-    """``key`` with the matched weight and the number of words of each text."""
+def toxicity_columns(model: ToxicityModel, text_col: str = "text") -> dict[str, Column]:
+    """Columns that score each whole text: ``score`` from 0 to 1 and the matched ``weight`` and ``words``."""
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<weight: double, words: double>")
+    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = model.matcher()
-        for batch in batches:
-            found = [model.features(automaton, text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([f[i] for f in found], pa.float64()) for i in (0, 1))],
-                [key, "weight", "words"],
-            )
+        for texts in batches:
+            found = [model.features(automaton, text.as_py()) for text in texts]
+            weights, words = (pa.array([f[i] for f in found], pa.float64()) for i in (0, 1))
+            yield pa.StructArray.from_arrays([weights, words], ["weight", "words"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text_col).mapInArrow(match, f"`{key}` {kind}, weight double, words double")
+    found = match(text_col)
+    inputs = [F.lit(1.0), F.log1p(found["weight"]), F.log1p(100 * found["weight"] / (found["words"] + 20))]
+    linear = sum((float(w) * x for w, x in zip(model.slope, inputs)), F.lit(0.0))
+    return {"score": 1 / (1 + F.exp(-linear)), "weight": found["weight"], "words": found["words"]}
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The id, a ``score`` from 0 to 1, and the matched ``weight`` and ``words`` of each whole text.
+    """The id, ``score``, ``weight`` and ``words`` of each whole text.
 
     NULL and empty texts match nothing and get the lowest score.
     """
-    inputs = [F.lit(1.0), F.log1p("weight"), F.log1p(100 * F.col("weight") / (F.col("words") + 20))]
-    linear = sum((float(w) * x for w, x in zip(model.slope, inputs)), F.lit(0.0))
-    return _matched(docs, model, id_col, text_col).select(id_col, (1 / (1 + F.exp(-linear))).alias("score"), "weight", "words")
+    return docs.select(id_col, *(c.alias(name) for name, c in toxicity_columns(model, text_col).items()))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", limit: float = 0.5) -> DataFrame:
+    """The documents that score below ``limit``; their columns stay as they are."""
+    return docs.where(toxicity_columns(model, text_col)["score"] < limit)
