@@ -16,6 +16,7 @@ from hrstar.llm import (
     near_duplicates,
     packing,
     personal_data,
+    repeated_passages as passages,
     token_counts,
     topk_search,
     toxicity,
@@ -72,6 +73,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that also start earlier."""
+    kept = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1024 tokens.
 
