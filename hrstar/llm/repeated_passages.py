@@ -9,7 +9,9 @@ around equal anchors:
 1. Windows in a row that share an anchor form a segment.  Segments are dealt
    out by anchor; those equal to an earlier one are repeats as a whole.
 2. Where an anchor stands in different segments, as at the ends of a repeated
-   passage, their windows are compared one by one.
+   passage, their windows are compared one by one.  The segments' text is dealt
+   out by anchor; from an anchor with very many segments, single windows are
+   dealt out by hash instead.
 
 Positions travel packed as arrays, dealt into as many parts as the size of the
 input asks for.  Tasks drop what repeats within their own text first, so a
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,25 +37,30 @@ BLOCK_BYTES = 8_000_000  # text whose segments are compared before they are sent
 PART_BYTES = 16_000_000  # text for each part that segments or documents are dealt to
 NO_ID = np.iinfo(np.int64).min  # stands for NULL ids, which come first
 
+WIDE = 1000  # different segments at one anchor from which their windows are dealt out singly
+
 SEGMENTS = {"anchor": np.uint32, "hash": np.uint64, "check": np.uint32, "doc": np.int64, "start": np.int32, "count": np.uint8}
-SPANS = {"doc": np.int64, "start": np.int32, "count": np.int32}
+SPANS = {"anchor": np.uint32, "doc": np.int64, "start": np.int32, "count": np.int32}
 WINDOWS = {"hash": np.uint64, "check": np.uint32, "doc": np.int64, "start": np.int32}
+OPEN = {"text": np.uint8, "doc": np.int64, "start": np.int32, "count": np.int32}
+REPEATED, CLOSE_LOOK, SINGLY = 0, 1, 2  # kinds of spans
 
 
-def _schema(kinds: dict) -> str:
-    return "part int, " + ", ".join(f"`{name}` binary" for name in kinds)
+def _schema(columns: dict) -> str:
+    return "part int, kind int, " + ", ".join(f"`{name}` binary" for name in columns)
 
 
-def _deal(parts: np.ndarray, columns: dict[str, np.ndarray], kinds: dict) -> pa.RecordBatch:
+def _deal(parts: np.ndarray, columns: dict[str, np.ndarray], kinds: dict, kind: int = 0) -> pa.RecordBatch:
     """One row for each part that occurs, with its share of every column as bytes."""
     order = np.argsort(parts, kind="stable")
     numbers, starts = np.unique(parts[order], return_index=True)
     ends = [*starts[1:], len(parts)]
     packed = []
-    for name, kind in kinds.items():
-        values = columns[name][order].astype(kind, copy=False)
+    for name, dtype in kinds.items():
+        values = columns[name][order].astype(dtype, copy=False)
         packed.append(pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()))
-    return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *packed], ["part", *kinds])
+    marks = [pa.array(numbers, pa.int32()), pa.array([kind] * len(numbers), pa.int32())]
+    return pa.RecordBatch.from_arrays([*marks, *packed], ["part", "kind", *kinds])
 
 
 def _unpack(table: pa.Table, kinds: dict) -> dict[str, np.ndarray]:
@@ -114,13 +122,20 @@ def _check(sums: np.ndarray) -> np.ndarray:
     return ((sums * np.uint64(0x94D049BB133111EB)) >> np.uint64(32)).astype(np.uint32)
 
 
-def text_windows(data: np.ndarray, start: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Both hashes of the ``count`` windows from ``start``."""
-    grams = _gram_hashes(data[start : start + count + WIDTH - 1])
+def segment_windows(text: np.ndarray, docs: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Hashes and places of every window of segments whose bytes follow each other in ``text``."""
+    grams = _gram_hashes(text)
     pairs = _pair_hashes(grams)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(grams)])
-    hashes = _mix(pairs[:count], pairs[WIDTH - 2 * GRAM :][:count], 31)
-    return hashes, _check(sums[WIDTH - GRAM + 1 :][:count] - sums[:count])
+    offsets = np.cumsum(counts + WIDTH - 1) - (counts + WIDTH - 1)
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.repeat(offsets, counts) + within
+    return {
+        "hash": _mix(pairs[at], pairs[at + WIDTH - 2 * GRAM], 31) | np.uint64(1),
+        "check": _check(sums[at + WIDTH - GRAM + 1] - sums[at]),
+        "doc": np.repeat(docs, counts),
+        "start": np.repeat(starts, counts) + within,
+    }
 
 
 def _repeats(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +179,7 @@ def _send_segments(parts: int):
             order, repeats = _repeats(rows)
             rows = {name: values[order] for name, values in rows.items()}
             rows["hash"] = np.where(repeats, np.uint64(0), rows["hash"])
-            return _deal((rows["anchor"] % np.uint32(parts)).astype(np.int32), rows, SEGMENTS)
+            return _deal(np.where(repeats, rows["doc"], rows["anchor"]) % parts, rows, SEGMENTS)
 
         for batch in batches:
             for doc, text in zip(_ids(batch.column(0)), batch.column(1)):
@@ -182,90 +197,118 @@ def _send_segments(parts: int):
 
 
 def _judge_segments(parts: int):
-    """Of one part's segments: which repeat as a whole (part below 0), and which need a closer look."""
+    """Of one part's segments: which repeat as a whole, and which need a closer look."""
 
     def judge(table: pa.Table) -> pa.Table:
         rows = _unpack(table, SEGMENTS)
+        rows["count"] = rows["count"].astype(np.int32)
         known = rows["hash"] == 0
         repeated = [{name: rows[name][known] for name in SPANS}]
         rows = {name: values[~known] for name, values in rows.items()}
         order, repeats = _repeats(rows)
-        rows = {name: values[order] for name, values in rows.items()}
-        repeated.append({name: rows[name][repeats] for name in SPANS})
+        rows = {name: rows[name][order] for name in SPANS}
+        repeated = _join([*repeated, {name: values[repeats] for name, values in rows.items()}])
+        repeated["count"] += WIDTH - 1
         rows = {name: values[~repeats] for name, values in rows.items()}
         _, which, times = np.unique(rows["anchor"], return_inverse=True, return_counts=True)
-        open_ = times[which] > 1
-        out = []
-        spans = _join(repeated)
-        spans["count"] = spans["count"].astype(np.int32) + WIDTH - 1
-        for sign, found in ((-1, spans), (1, {name: rows[name][open_] for name in SPANS})):
-            if len(found["doc"]):
-                home = (found["doc"] % parts).astype(np.int32)
-                out.append(_deal(home if sign > 0 else -1 - home, found, SPANS))
-        return pa.Table.from_batches(out, out[0].schema) if out else _empty(SPANS)
+        times = times[which]
+        close, singly = (times > 1) & (times < WIDE), times >= WIDE
+        found = {REPEATED: repeated}
+        found |= {k: {n: v[rule] for n, v in rows.items()} for k, rule in ((CLOSE_LOOK, close), (SINGLY, singly))}
+        return _table([_deal(f["doc"] % parts, f, SPANS, kind) for kind, f in found.items()])
 
     return judge
 
 
-def _empty(kinds: dict) -> pa.Table:
-    return pa.schema([("part", pa.int32()), *((name, pa.binary()) for name in kinds)]).empty_table()
+def _table(batches: list[pa.RecordBatch]) -> pa.Table:
+    return pa.Table.from_batches(batches, batches[0].schema)
 
 
-def _by_doc(table: pa.Table) -> dict[int, np.ndarray]:
-    """(start, count) rows of each document in a part."""
-    spans = _unpack(table, SPANS)
+def _by_doc(spans: dict[str, np.ndarray]) -> dict[int, dict[str, np.ndarray]]:
+    """The spans of each document, by their start."""
     order = np.lexsort((spans["start"], spans["doc"]))
-    docs = spans["doc"][order]
-    places = np.column_stack([spans["start"], spans["count"]])[order]
-    numbers, starts = np.unique(docs, return_index=True)
-    return dict(zip(numbers.tolist(), np.split(places, starts[1:])))
+    spans = {name: values[order] for name, values in spans.items()}
+    docs, firsts = np.unique(spans["doc"], return_index=True)
+    ends = [*firsts[1:], len(order)]
+    return {doc: {n: v[a:b] for n, v in spans.items()} for doc, a, b in zip(docs.tolist(), firsts, ends)}
 
 
 def _send_windows(parts: int):
-    """The windows of open segments, dealt by hash."""
+    """Segments that need a closer look: their text by anchor, or their windows by hash."""
 
-    def send(docs: pa.Table, open_: pa.Table) -> pa.Table:
-        wanted, found = _by_doc(open_) if len(open_) else {}, []
-        for doc, text in zip(_ids(docs.column("id")), docs.column("text")) if wanted else ():
-            if doc in wanted:
-                data = _bytes(text)
-                for start, count in _runs(wanted[doc]):
-                    hashes, checks = text_windows(data, start, count)
-                    places = np.arange(start, start + count)
-                    found.append({"hash": hashes, "check": checks, "doc": np.full(count, doc), "start": places})
-        if not found:
-            return _empty(WINDOWS)
-        rows = _join(found)
-        return pa.Table.from_batches([_deal((rows["hash"] % np.uint64(parts)).astype(np.int32), rows, WINDOWS)])
+    def send(docs: pa.Table, spans: pa.Table) -> pa.Table:
+        out = []
+        for kind in (CLOSE_LOOK, SINGLY):
+            wanted = _by_doc(_unpack(spans.filter(pc.equal(spans["kind"], kind)), SPANS))
+            texts, found = [], []
+            for doc, text in zip(_ids(docs["id"]), docs["text"]) if wanted else ():
+                if doc in wanted:
+                    data, own = _bytes(text).tobytes(), wanted[doc]
+                    texts += [data[a : a + n + WIDTH - 1] for a, n in zip(own["start"].tolist(), own["count"].tolist())]
+                    found.append(own)
+            if not found:
+                continue
+            rows = _join(found)
+            if kind == CLOSE_LOOK:
+                out += _texts(texts, rows, parts)
+            else:
+                text = np.frombuffer(b"".join(texts), np.uint8)
+                rows = segment_windows(text, rows["doc"], rows["start"], rows["count"])
+                order, repeats = _repeats(rows)
+                rows = {name: values[order] for name, values in rows.items()}
+                rows["hash"] = np.where(repeats, np.uint64(0), rows["hash"])
+                home = np.where(repeats, rows["doc"], (rows["hash"] >> np.uint64(8)).astype(np.int64)) % parts
+                windows = pa.Table.from_batches([_deal(home, rows, WINDOWS, SINGLY)])
+                none = pa.array([b""] * len(windows), pa.binary())
+                out.append(windows.append_column("text", none).append_column("count", none).select(LOOK_COLUMNS))
+        return pa.concat_tables(out) if out else pa.schema(
+            [(c, pa.int32() if c in ("part", "kind") else pa.binary()) for c in LOOK_COLUMNS]
+        ).empty_table()
 
     return send
 
 
-def _runs(spans: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Sorted (start, count) spans with those that touch or overlap joined."""
-    if not len(spans):
-        return
-    starts, ends = spans[:, 0].astype(np.int64), np.maximum.accumulate(spans[:, 0].astype(np.int64) + spans[:, 1])
-    breaks = np.flatnonzero(starts[1:] > ends[:-1])
-    for a, b in zip(np.concatenate([[0], breaks + 1]), np.append(breaks, len(spans) - 1)):
-        yield int(starts[a]), int(ends[b] - starts[a])
+LOOK_COLUMNS = ["part", "kind", "hash", "check", "text", "doc", "start", "count"]
+
+
+def _texts(texts: list[bytes], rows: dict[str, np.ndarray], parts: int) -> list[pa.Table]:
+    """Segments with their text, dealt by anchor."""
+    home = rows["anchor"].astype(np.int64) % parts
+    spans = pa.Table.from_batches([_deal(home, rows, SPANS, CLOSE_LOOK)])
+    order = np.argsort(home, kind="stable")
+    cuts = np.append(np.unique(home[order], return_index=True)[1], len(order))
+    joined = [b"".join(texts[i] for i in order[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+    none = pa.array([b""] * len(spans), pa.binary())
+    spans = spans.append_column("text", pa.array(joined, pa.binary())).append_column("hash", none).append_column("check", none)
+    return [spans.select(LOOK_COLUMNS)]
 
 
 def _judge_windows(parts: int):
     """Of one part's windows, those that repeat an earlier one."""
 
     def judge(table: pa.Table) -> pa.Table:
-        rows = _unpack(table, WINDOWS)
+        singly = _unpack(table.filter(pc.equal(table["kind"], SINGLY)), WINDOWS)
+        known = singly["hash"] == 0
+        again = [{name: singly[name][known] for name in ("doc", "start")}]
+        found = [{name: values[~known] for name, values in singly.items()}]
+        for row in table.filter(pc.equal(table["kind"], CLOSE_LOOK)).to_batches(max_chunksize=1):
+            found.append(segment_windows(*_unpack(pa.Table.from_batches([row]), OPEN).values()))
+        rows = _join(found)
         order, repeats = _repeats(rows)
-        again = order[repeats]
-        if not len(again):
-            return _empty(SPANS)
-        found = {"doc": rows["doc"][again], "start": rows["start"][again], "count": np.full(len(again), WIDTH)}
-        return pa.Table.from_batches([_deal((found["doc"] % parts).astype(np.int32), found, SPANS)])
+        again = _join([*again, {name: rows[name][order[repeats]] for name in ("doc", "start")}])
+        spans = again | {"anchor": np.zeros(len(again["doc"])), "count": np.full(len(again["doc"]), WIDTH)}
+        return _table([_deal(spans["doc"] % parts, spans, SPANS, REPEATED)])
 
     return judge
 
 
+def _runs(starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each unbroken run of spans, sorted by start, begins and ends."""
+    ends = np.maximum.accumulate(starts.astype(np.int64) + counts)
+    breaks = np.flatnonzero(starts[1:] > ends[:-1])
+    yield from zip(starts[np.concatenate([[0], breaks + 1])].tolist(), ends[np.append(breaks, -1)].tolist())
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's text without the bytes of 100-byte strings that also start earlier.
 
@@ -293,26 +336,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
     judged = spark.read.parquet(segments_path)
     (
-        at_home.cogroup(judged.where("part >= 0").groupBy("part"))
-        .applyInArrow(_send_windows(parts), _schema(WINDOWS))
+        at_home.cogroup(judged.where(F.col("kind") != REPEATED).groupBy("part"))
+        .applyInArrow(_send_windows(parts), _schema(dict.fromkeys(LOOK_COLUMNS[2:])))
         .groupBy("part").applyInArrow(_judge_windows(parts), _schema(SPANS))
         .write.parquet(windows_path)
     )
-    repeats = judged.where("part < 0").withColumn("part", -1 - F.col("part")).union(spark.read.parquet(windows_path))
+    repeats = judged.where(F.col("kind") == REPEATED).union(spark.read.parquet(windows_path))
 
     def cut(docs: pa.Table, spans: pa.Table) -> pa.Table:
-        remove = _by_doc(spans) if len(spans) else {}
-        rows = []
-        for doc, text in zip(_ids(docs.column("id")), docs.column("text")):
-            data = _bytes(text)
-            keep, runs = np.ones(len(data), bool), 0
-            for start, count in _runs(remove.get(doc, np.zeros((0, 2), np.int32))):
-                runs += bool(keep[start : start + count].any())
-                keep[start : start + count] = False
-            rows.append((len(data), int(len(data) - keep.sum()), runs, data[keep].tobytes()))
+        remove, rows = _by_doc(_unpack(spans, SPANS)), []
+        for doc, text in zip(_ids(docs["id"]), docs["text"]):
+            data = _bytes(text).tobytes()
+            own = remove.get(doc)
+            runs = [(a, min(b, len(data))) for a, b in _runs(own["start"], own["count"]) if a < len(data)] if own else []
+            kept = b"".join(data[a:b] for a, b in zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(data)]))
+            rows.append((len(data), len(data) - len(kept), len(runs), kept))
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-        return pa.table([docs.column("id"), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept_text"])
+        return pa.table([docs["id"], *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept_text"])
 
     return (
         at_home.cogroup(repeats.groupBy("part"))
