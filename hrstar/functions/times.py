@@ -8,22 +8,29 @@ stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hrstar.functions.text import col_of
 
 # Timesheet stamps, day first with a 12-hour clock: 23/12/2024 10:00 AM.
-DAY_FIRST_12H = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}) ([AaPp][Mm])$"
+DAY_FIRST_12H = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}) ([AaPp][Mm])\z"
 # Meeting report stamps: 6/4/25, 10:46:06 AM (two-digit years are 20yy).
-MEETING_STAMP = r"^(\d{1,2})/(\d{1,2})/(\d{2}), (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
+MEETING_STAMP = r"^(\d{1,2})/(\d{1,2})/(\d{2}), (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])\z"
 # Calendar dates after the date/clock split, month first: 6/2/2025.
-MONTH_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+MONTH_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 # Calendar start or end text: a run of digits and slashes, white space, the rest.
 DATE_AND_CLOCK = r"(?U)^\s*([0-9/]+)\s+(.+)$"
 # Clocks the absence reports accept: H:mm, HH:mm, H:mm:ss or HH:mm:ss.
-CLOCK_24H = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$"
-CLOCK_12H = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))? ([AaPp][Mm])$"
+CLOCK_24H = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\z"
+CLOCK_12H = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))? ([AaPp][Mm])\z"
+
+
+def wall_clock(moment: _dt.datetime) -> Column:
+    """A wall-clock literal; going through text keeps it whatever the session time zone is."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _group(t: Column, pattern: str, idx: int) -> Column:

@@ -45,7 +45,8 @@ def _by_city(profiles: Sequence[CityProfile], attr: str):
         value = F.col(getattr(p, attr))
         cond = F.col("city") == F.lit(p.city)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr
+    problem = F.concat(F.lit("no export profile for city "), F.coalesce("city", F.lit("NULL")))
+    return expr.otherwise(F.raise_error(problem))
 
 
 def clean_calendar_exports(
@@ -61,13 +62,13 @@ def clean_calendar_exports(
     normalise their clocks; and the attendee list explodes on ``;`` into
     stripped names, empty tokens and repeats included.  All profiles are read
     in a single scan with per-city CASE expressions, so no shuffle happens.
+    A city without a profile is an error that names it.
     """
-    cities = [p.city for p in profiles]
     normalizing = [p.city for p in profiles if p.normalize_clocks]
     start = _by_city(profiles, "start_column")
     end = _by_city(profiles, "end_column")
 
-    rows = calendar_rows.where(F.col("city").isin(cities) & F.col("attendee").isNotNull())
+    rows = calendar_rows.where(F.col("attendee").isNotNull())
     texts = rows.select(
         "attendee", "city",
         classify_reason("summary", rules, default_reason).alias("reason"),

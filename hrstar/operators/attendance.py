@@ -19,6 +19,7 @@ from hrstar.functions.times import (
     parse_meeting_stamp,
     round_half_even_div,
     seconds_between,
+    wall_clock,
     timedelta_text,
 )
 
@@ -200,7 +201,7 @@ def classify_attendance_load(clean: DataFrame, as_of: _dt.datetime,
         (F.col(first_join_text) == F.lit("Join Time")).alias("_header_row")
         if first_join_text else F.lit(False).alias("_header_row"),
         label.alias("source_file"),
-        F.lit(as_of).cast("timestamp_ntz").alias("etl_loaded_at"),
+        wall_clock(as_of).alias("etl_loaded_at"),
     )
     df = df.withColumn("duration_minutes", F.coalesce(
         F.col("duration_minutes").try_cast("double"), F.lit(0.0)))

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hrstar.functions.times import wall_clock
 from hrstar.operators.lookups import flag_exists
 
 STATE_COLUMNS = ["name", "location", "dev_id", "data_id", "coord_id"]
@@ -141,7 +142,7 @@ def current_employees(employees: DataFrame, applied: DataFrame) -> DataFrame:
 
 def state_as_of(history: DataFrame, moment: _dt.datetime) -> DataFrame:
     """History versions valid at ``moment``: started at or before it, not yet ended."""
-    m = F.lit(moment).cast("timestamp_ntz")
+    m = wall_clock(moment)
     valid = (F.col("start_date") <= m) & (F.col("end_date").isNull() | (F.col("end_date") > m))
     return history.where(valid).select(*HISTORY_COLUMNS[:-1])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrstar.functions.text import too_wide
-from hrstar.functions.times import parse_day_first_12h
+from hrstar.functions.times import parse_day_first_12h, wall_clock
 from hrstar.operators.keys import assign_keys
 from hrstar.operators.lookups import flag_exists
 
@@ -58,7 +58,7 @@ def classify_timesheets(rows: DataFrame, employees: DataFrame, projects: DataFra
         reason = reason.when(cond, F.lit(text))
     return df.select(
         *SOURCE_COLUMNS,
-        F.coalesce(F.col("created_at"), F.lit(as_of).cast("timestamp_ntz")).alias("created_at"),
+        F.coalesce(F.col("created_at"), wall_clock(as_of)).alias("created_at"),
         "start_date", "end_date",
         F.weekofyear("start_date").alias("week_number"),
         reason.alias("reject_reason"),

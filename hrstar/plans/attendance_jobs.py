@@ -8,7 +8,7 @@ from hrstar.operators import attendance as at
 from hrstar.operators import reports as rp
 from hrstar.operators import star
 from hrstar.plans.context import Loaded
-from hrstar.session import job_dir
+from hrstar.session import output_dir
 from hrstar.sources.sinks import full_refresh, remove_own_folder, stage, write_clean_csv
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ def meeting_report_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_attendance_load(spark: SparkSession, data_dir: str, target: str | None = None) -> dict:
     """Full refresh of the attendance staging table, rejects kept apart, counts."""
-    target = target or job_dir(spark, "tables", "attendance")
+    target = target or output_dir(spark, data_dir, "tables", "attendance")
     staged, path = stage(Loaded(spark, data_dir).attendance_classified, spark, "attendance-load")
     out = {
         "attendance": full_refresh(at.loaded_attendance(staged), target, spark),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hrstar.operators import history as hi
 from hrstar.plans.context import Loaded
-from hrstar.session import job_dir
+from hrstar.session import output_dir
 from hrstar.sources.sinks import full_refresh, remove_own_folder, stage
 
 # Default moment of the point-in-time view of the history.
@@ -37,7 +37,7 @@ def run_history_update(spark: SparkSession, data_dir: str, target_dir: str | Non
     The detected changes are staged once so the three outputs agree; each
     output is a new snapshot, never written over the table the plan reads.
     """
-    target_dir = target_dir or job_dir(spark, "tables")
+    target_dir = target_dir or output_dir(spark, data_dir, "tables")
     lo = Loaded(spark, data_dir)
     classified, cpath = stage(_classified(lo), spark, "updates")
     applied = hi.applied_updates(classified)

@@ -13,7 +13,7 @@ from hrstar.operators import star
 from hrstar.operators import timesheets as ts
 from hrstar.plans import absence_jobs, attendance_jobs, roster_jobs, timesheet_jobs
 from hrstar.plans.context import Loaded
-from hrstar.session import job_dir
+from hrstar.session import output_dir
 from hrstar.sources.sinks import full_refresh, run_together
 
 
@@ -33,7 +33,7 @@ def run_star_schema(spark: SparkSession, data_dir: str, target_dir: str | None =
     need only loaded tables, and then the two facts that also need the
     written employee and session dimensions.
     """
-    target_dir = target_dir or job_dir(spark, "star")
+    target_dir = target_dir or output_dir(spark, data_dir, "star")
     loads = run_together({
         "roster": lambda: roster_jobs.run_roster_import(spark, data_dir),
         "absence": lambda: absence_jobs.run_absence_load(spark, data_dir)["absence"],
@@ -79,7 +79,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_reports(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> dict:
     """Build the star schema once, then write all nineteen reports from it."""
-    target_dir = target_dir or job_dir(spark, "reports")
+    target_dir = target_dir or output_dir(spark, data_dir, "reports")
     built = run_star_schema(spark, data_dir)
     tb = built["tables"]
     dim_emp, sessions = tb["dim_employee"], tb["dim_session"]

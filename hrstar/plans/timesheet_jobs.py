@@ -8,13 +8,13 @@ from hrstar.operators import reports as rp
 from hrstar.operators import star
 from hrstar.operators import timesheets as ts
 from hrstar.plans.context import Loaded
-from hrstar.session import job_dir
+from hrstar.session import output_dir
 from hrstar.sources.sinks import full_refresh, remove_own_folder, stage
 
 
 def run_timesheet_import(spark: SparkSession, data_dir: str, target: str | None = None) -> dict:
     """Full refresh of the timesheet table: classify once, number loaded lines."""
-    target = target or job_dir(spark, "tables", "timesheet")
+    target = target or output_dir(spark, data_dir, "tables", "timesheet")
     staged, path = stage(Loaded(spark, data_dir).timesheet_classified, spark, "timesheet-import")
     out = {
         "timesheet": full_refresh(ts.number_timesheets(ts.loaded_lines(staged)), target, spark),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -35,6 +36,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "hrstar", *parts])
 
 
+def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder for the tables that a job makes from one input folder.
+
+    Jobs over different input folders never write to the same place, and a
+    later session finds the same folder again.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return job_dir(spark, key, *parts)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique scratch folder name for this run."""
     return job_dir(spark, "_scratch", f"{label}-{uuid.uuid4().hex}")

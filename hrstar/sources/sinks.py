@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hrstar.session import scratch_dir
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -18,7 +21,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this run created (never an input or a target)."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -34,22 +37,26 @@ def stage(df: DataFrame, spark: SparkSession, label: str) -> tuple[DataFrame, st
     return spark.read.parquet(path), path
 
 
-def full_refresh(df: DataFrame, target: str, spark: SparkSession,
-                 partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``target`` with the rows of ``df``.
+def full_refresh(df: DataFrame, target: str, spark: SparkSession) -> DataFrame:
+    """Make the rows of ``df`` the newest version of the table at ``target``.
 
-    The rows are first written to a scratch folder, so the computation and
-    its checks finish before the old table is touched, and a plan that reads
-    ``target`` never reads it while it is overwritten.  A rerun gives the
-    same contents.  Returns the new table as read back from ``target``.
+    Each refresh writes a version folder of its own, once, so the version
+    before stays readable while and after the new one is written, and a
+    failed run changes nothing.  A rerun gives the same rows.  Old versions
+    are left for the table's owner to clear.  Returns the new version.
     """
-    staged, path = stage(df, spark, "refresh")
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    remove_own_folder(spark, path)
-    return spark.read.parquet(target)
+    path = f"{target}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def latest_version(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest complete version of the table at ``target``, if there is one."""
+    folder, fs = hadoop_path(spark, target)
+    if not fs.exists(folder):
+        return None
+    done = [str(s.getPath()) for s in fs.listStatus(folder) if fs.exists(hadoop_path(spark, f"{s.getPath()}/_SUCCESS")[0])]
+    return spark.read.parquet(max(done)) if done else None
 
 
 def write_clean_csv(df: DataFrame, path: str, by: list[str]) -> None:

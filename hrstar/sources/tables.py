@@ -19,19 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer splits than cores.
-
-    A table stored as one small file (one row group) scans as one task, so
-    the per-row cleaning that follows would run on one core.  Large tables
-    already scan as many splits and are left as they are, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 class Tables:
     """Lazy handles on every input table of one data folder."""
 
@@ -72,15 +59,15 @@ class Tables:
 
     @cached_property
     def timesheet_rows(self) -> DataFrame:
-        return spread(self._t("timesheet_rows"))
+        return self._t("timesheet_rows")
 
     @cached_property
     def calendar_rows(self) -> DataFrame:
-        return spread(self._t("calendar_rows"))
+        return self._t("calendar_rows")
 
     @cached_property
     def meeting_reports(self) -> DataFrame:
-        return spread(self._t("meeting_reports"))
+        return self._t("meeting_reports")
 
     @cached_property
     def staff_updates(self) -> DataFrame:

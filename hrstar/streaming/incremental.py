@@ -12,7 +12,6 @@ own beside the result.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -23,15 +22,33 @@ from hrstar.operators import absences as ab
 from hrstar.operators import attendance as at
 from hrstar.operators import history as hi
 from hrstar.operators import timesheets as ts
-from hrstar.session import job_dir
-from hrstar.sources.sinks import full_refresh
-from hrstar.sources.tables import spread
+from hrstar.session import output_dir
+from hrstar.sources.sinks import full_refresh, hadoop_path, latest_version
+
+# Columns of the loaded tables, stated because a table is still empty while no batch has loaded a row.
+ABSENCE_TABLE = (
+    "name string, reason string, sdate date, shour string, edate date, ehour string, city string"
+)
+ATTENDANCE_TABLE = (
+    "name string, first_join timestamp_ntz, last_leave timestamp_ntz, in_meeting_duration string, "
+    "email string, participant_id string, role string, calculated_duration string, "
+    "duration_minutes double, source_file string, etl_loaded_at timestamp_ntz"
+)
+TIMESHEET_TABLE = (
+    "id_timesheet bigint, employee_id bigint, project_id bigint, task_id bigint, location string, "
+    "work_type string, created_at timestamp_ntz, start_date timestamp_ntz, end_date timestamp_ntz, "
+    "week_number int"
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = hadoop_path(spark, path)
+    return fs.exists(p)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = hadoop_path(spark, path)
+    return fs.getFileStatus(p).isFile()
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -42,19 +59,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The accumulated rows of a batch-partitioned table (empty before any batch)."""
+    """The accumulated rows of a batch-partitioned table; empty if no batch has loaded any."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.schema(schema).parquet(path).drop("batch_id")
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table in ``folder``, a few files per batch."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(folder))
+def table_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1000) -> DataFrame:
+    """Stream one table in ``folder``, a single Parquet file or a folder of part files.
+
+    A batch takes up to ``max_files`` new files.  A missing table is an error.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files)
+    if _is_file(spark, path):  # a stream reads folders only
+        return stream.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    return stream.parquet(path)
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -65,22 +85,13 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     query.awaitTermination()
 
 
-def _run_dir(spark: SparkSession, name: str, source: str) -> str:
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return job_dir(spark, "incremental", name, key)
-
-
-def _counts_schema() -> str:
-    return "load string, input_rows bigint, loaded bigint, failed bigint, skipped bigint"
-
-
 # ------------------------------------------------------------------ absences
 
 
 def absence_stream_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = ab.classify_absence_load(
-            ab.merge_absences(ab.clean_calendar_exports(spread(batch)))).persist(StorageLevel.MEMORY_AND_DISK)
+            ab.merge_absences(ab.clean_calendar_exports(batch))).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(ab.loaded_absences(classified), f"{out_dir}/absence", batch_id)
         write_batch(ab.absence_rejects(classified), f"{out_dir}/absence_rejects", batch_id)
         write_batch(ab.load_counts(classified, "absence"), f"{out_dir}/absence_counts", batch_id)
@@ -94,11 +105,10 @@ def load_absences_incrementally(records: DataFrame, out_dir: str, checkpoint: st
 
 
 def absence_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run_dir(spark, "absence", data_dir)
+    run = output_dir(spark, data_dir, "incremental", "absence")
     load_absences_incrementally(table_stream(spark, data_dir, "calendar_rows"), run, f"{run}/_checkpoint")
     return read_result(spark, f"{run}/absence",
-                       "name string, reason string, sdate date, shour string, edate date, "
-                       "ehour string, city string")
+                       ABSENCE_TABLE)
 
 
 # ---------------------------------------------------------------- attendance
@@ -107,7 +117,7 @@ def absence_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_stream_handler(out_dir: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         loaded_at = _dt.datetime.now().replace(microsecond=0)
-        parsed = at.parse_meeting_reports(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = at.parse_meeting_reports(batch).persist(StorageLevel.MEMORY_AND_DISK)
         classified = at.classify_attendance_load(at.clean_meeting_reports(parsed), loaded_at)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(at.loaded_attendance(classified), f"{out_dir}/attendance", batch_id)
@@ -125,14 +135,11 @@ def load_attendance_incrementally(files: DataFrame, out_dir: str, checkpoint: st
 
 
 def attendance_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run_dir(spark, "attendance", data_dir)
+    run = output_dir(spark, data_dir, "incremental", "attendance")
     load_attendance_incrementally(table_stream(spark, data_dir, "meeting_reports"), run,
                                   f"{run}/_checkpoint")
     return read_result(spark, f"{run}/attendance",
-                       "name string, first_join timestamp_ntz, last_leave timestamp_ntz, "
-                       "in_meeting_duration string, email string, participant_id string, "
-                       "role string, calculated_duration string, duration_minutes double, "
-                       "source_file string, etl_loaded_at timestamp_ntz")
+                       ATTENDANCE_TABLE)
 
 
 # ---------------------------------------------------------------- timesheets
@@ -144,12 +151,13 @@ def timesheet_stream_handler(out_dir: str, employees: DataFrame, projects: DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table = f"{out_dir}/timesheet"
-        classified = ts.classify_timesheets(spread(batch), employees, projects, tasks, project_tasks,
+        classified = ts.classify_timesheets(batch, employees, projects, tasks, project_tasks,
                                             as_of)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         start = F.lit(1).cast("long")
         if _exists(spark, table):
-            earlier = spark.read.parquet(table).where(F.col("batch_id") < batch_id)
+            ids = spark.read.schema("id_timesheet bigint, batch_id bigint").parquet(table)
+            earlier = ids.where(F.col("batch_id") < batch_id)
             start = earlier.select(F.coalesce(F.max("id_timesheet"), F.lit(0)) + 1).scalar()
         write_batch(ts.number_timesheets(ts.loaded_lines(classified), start), table, batch_id)
         write_batch(ts.timesheet_rejects(classified), f"{out_dir}/timesheet_rejects", batch_id)
@@ -170,14 +178,11 @@ def timesheet_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     from hrstar.plans.context import Loaded
 
     lo = Loaded(spark, data_dir)
-    run = _run_dir(spark, "timesheet", data_dir)
+    run = output_dir(spark, data_dir, "incremental", "timesheet")
     import_timesheets_incrementally(table_stream(spark, data_dir, "timesheet_rows"), run,
                                     f"{run}/_checkpoint", lo.employees, lo.t.projects, lo.t.tasks,
                                     lo.t.project_tasks, lo.as_of)
-    return read_result(spark, f"{run}/timesheet", ", ".join([
-        "id_timesheet bigint", "employee_id bigint", "project_id bigint", "task_id bigint",
-        "location string", "work_type string", "created_at timestamp_ntz",
-        "start_date timestamp_ntz", "end_date timestamp_ntz", "week_number int"]))
+    return read_result(spark, f"{run}/timesheet", TIMESHEET_TABLE)
 
 
 # ------------------------------------------------------------------- history
@@ -195,9 +200,10 @@ def history_stream_handler(out_dir: str, employees: DataFrame, dev_mentors: Data
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         classified = hi.classify_updates(batch, employees, dev_mentors, data_mentors, coordinators)
-        write_batch(hi.applied_updates(classified), f"{out_dir}/applied_updates", batch_id)
+        new = hi.applied_updates(classified)
+        write_batch(new, f"{out_dir}/applied_updates", batch_id)
         write_batch(hi.ignored_updates(classified), f"{out_dir}/ignored_updates", batch_id)
-        applied = spark.read.parquet(f"{out_dir}/applied_updates").drop("batch_id")
+        applied = spark.read.schema(new.schema).parquet(f"{out_dir}/applied_updates").drop("batch_id")
         detected = hi.detect_employee_changes(employees, applied)
         full_refresh(hi.apply_scd2(history, detected), f"{out_dir}/employee_history", spark)
         full_refresh(hi.current_employees(employees, applied), f"{out_dir}/employees", spark)
@@ -217,12 +223,12 @@ def employee_history_incremental(spark: SparkSession, data_dir: str) -> DataFram
     from hrstar.plans.context import Loaded
 
     lo = Loaded(spark, data_dir)
-    run = _run_dir(spark, "history", data_dir)
+    run = output_dir(spark, data_dir, "incremental", "history")
     apply_updates_incrementally(table_stream(spark, data_dir, "staff_updates"), run,
                                 f"{run}/_checkpoint", lo.employees, lo.t.dev_mentors,
                                 lo.t.data_mentors, lo.t.coordinators, lo.t.staff_history)
-    path = f"{run}/employee_history"
-    if not _exists(spark, path):
+    history = latest_version(spark, f"{run}/employee_history")
+    if history is None:
         return hi.apply_scd2(lo.t.staff_history, hi.detect_employee_changes(
             lo.employees, spark.createDataFrame([], lo.t.staff_updates.schema)))
-    return spark.read.parquet(path)
+    return history

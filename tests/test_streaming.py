@@ -8,26 +8,33 @@ job over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from hrstar.functions.times import parse_day_first_12h, parse_meeting_stamp, wall_clock
 from hrstar.operators import absences as ab
 from hrstar.operators import history as hi
 from hrstar.operators import timesheets as ts
 from hrstar.plans.context import Loaded
+from hrstar.session import output_dir
+from hrstar.sources.sinks import full_refresh, latest_version
 from hrstar.streaming import incremental as inc
 
 
 def split_table(src_dir: str, table: str, parts: int) -> str:
     folder = tempfile.mkdtemp(prefix=f"stream-{table}-")
+    os.mkdir(os.path.join(folder, f"{table}.parquet"))
     data = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
     for i in range(parts):
         idx = list(range(i, data.num_rows, parts))
-        pq.write_table(data.take(idx), os.path.join(folder, f"{table}_{i:03d}.parquet"))
+        pq.write_table(data.take(idx), os.path.join(folder, f"{table}.parquet", f"part-{i:03d}.parquet"))
     return folder
 
 
@@ -45,12 +52,12 @@ def test_absences_stream_equals_full_load(spark, small_dir, loaded):
     out = tempfile.mkdtemp(prefix="stream-out-")
     stream = inc.table_stream(spark, folder, "calendar_rows", max_files=1)
     inc.load_absences_incrementally(stream, out, os.path.join(out, "_checkpoint"))
-    got = inc.read_result(spark, f"{out}/absence", "name string").collect()
+    got = inc.read_result(spark, f"{out}/absence", inc.ABSENCE_TABLE).collect()
     assert bag(got) == bag(loaded.absence.collect())
     # A restart with nothing new adds nothing.
     inc.load_absences_incrementally(inc.table_stream(spark, folder, "calendar_rows", max_files=1),
                                     out, os.path.join(out, "_checkpoint"))
-    assert bag(inc.read_result(spark, f"{out}/absence", "name string").collect()) == bag(got)
+    assert bag(inc.read_result(spark, f"{out}/absence", inc.ABSENCE_TABLE).collect()) == bag(got)
     counts = spark.read.parquet(f"{out}/absence_counts").groupBy().sum(
         "loaded", "failed", "skipped").first()
     full = ab.load_counts(loaded.absence_classified, "absence").first()
@@ -81,9 +88,55 @@ def test_history_stream_equals_batch(spark, small_dir, loaded):
         inc.table_stream(spark, folder, "staff_updates", max_files=1), out,
         os.path.join(out, "_checkpoint"), loaded.employees, t.dev_mentors, t.data_mentors,
         t.coordinators, t.staff_history)
-    got = spark.read.parquet(f"{out}/employee_history").collect()
+    got = latest_version(spark, f"{out}/employee_history").collect()
     classified = hi.classify_updates(t.staff_updates, loaded.employees, t.dev_mentors,
                                      t.data_mentors, t.coordinators)
     want = hi.apply_scd2(t.staff_history,
                          hi.detect_employee_changes(loaded.employees, hi.applied_updates(classified)))
     assert bag(got) == bag(want.collect())
+
+
+def test_single_file_tables_stream_too(spark, small_dir, loaded):
+    assert bag(inc.absence_incremental_load(spark, small_dir).collect()) == bag(loaded.absence.collect())
+
+
+def test_missing_table_is_an_error(spark):
+    with pytest.raises(AnalysisException):
+        inc.table_stream(spark, tempfile.mkdtemp(), "calendar_rows")
+
+
+def test_first_timesheet_batch_may_load_nothing(spark, small_dir, loaded):
+    t, folder = loaded.t, tempfile.mkdtemp(prefix="stream-rejects-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    table = os.path.join(folder, "timesheet_rows.parquet")
+    unusable = F.lit("13/45/2025 10:00 AM")  # made up: no such date
+    for rows in (t.timesheet_rows.limit(5).withColumn("start_text", unusable), t.timesheet_rows.limit(40)):
+        rows.coalesce(1).write.mode("append").parquet(table)
+        inc.import_timesheets_incrementally(
+            inc.table_stream(spark, folder, "timesheet_rows"), out, os.path.join(out, "_checkpoint"),
+            loaded.employees, t.projects, t.tasks, t.project_tasks, loaded.as_of)
+    assert inc.read_result(spark, f"{out}/timesheet", inc.TIMESHEET_TABLE).count() > 0
+
+
+def test_outputs_are_kept_apart_and_found_again(spark):
+    first, second = output_dir(spark, "/a/tables", "x"), output_dir(spark, "/b/tables", "x")
+    assert first != second and first == output_dir(spark, "/a/tables/", "x")
+    assert first.startswith(spark.conf.get("spark.checkpoint.dir") + "/hrstar/")
+    old = full_refresh(spark.range(3), first, spark)
+    full_refresh(spark.range(5), first, spark)
+    assert old.count() == 3 and latest_version(spark, first).count() == 5
+
+
+def test_wall_clock_ignores_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert spark.range(1).select(wall_clock(dt.datetime(2026, 1, 1)).cast("string")).first()[0] == "2026-01-01 00:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_stamps_with_a_final_newline_do_not_parse(spark):
+    row = spark.range(1).select(
+        parse_day_first_12h(F.lit("23/12/2024 02:00 PM\n")), parse_meeting_stamp(F.lit("6/4/25, 10:46:06 AM\n"))).first()
+    assert tuple(row) == (None, None)
