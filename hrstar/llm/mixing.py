@@ -121,12 +121,13 @@ def mix_sources(
     plan = spark.read.parquet(plan_path)
 
     placed = drawn.join(plan, F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
-    pareto = (F.col("_u") / (1 - F.col("_u"))) / (F.col("_chance") / (1 - F.col("_chance")))
+    pareto = F.try_divide(F.col("_u") / (1 - F.col("_u")), F.col("_chance") / (1 - F.col("_chance")))
+    partly = F.col("_chance") > 0  # other sources take whole copies only
     first = Window.partitionBy("source").orderBy(pareto, "_id")
-    sure = placed.where("_bin != _cut").withColumn("_more", (F.col("_bin") < F.col("_cut")).cast("int"))
+    sure = placed.where("_bin != _cut").withColumn("_more", (partly & (F.col("_bin") < F.col("_cut"))).cast("int"))
     edge = (
         placed.where("_bin = _cut")
-        .withColumn("_more", (F.col("_spent") + F.sum("size").over(first) <= F.col("_budget")).cast("int"))
+        .withColumn("_more", (partly & (F.col("_spent") + F.sum("size").over(first) <= F.col("_budget"))).cast("int"))
     )
     chosen = sure.unionByName(edge)
 
@@ -159,7 +160,8 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") ->
     """The documents as the mix takes them: ``copies`` rows each, none where it is 0."""
     taken = mix.where("copies > 0").groupBy(F.col(id_col).alias("_taken")).agg(F.max("copies").alias("_copies"))
     return (
-        docs.join(taken, docs[id_col].eqNullSafe(taken["_taken"]))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .select(*[docs[c] for c in docs.columns])
+        docs.select(F.struct("*").alias("_doc"))
+        .join(taken, F.col(f"_doc.{id_col}").eqNullSafe(F.col("_taken")))
+        .select("_doc", F.explode(F.sequence(F.lit(1), "_copies")))
+        .select("_doc.*")
     )
