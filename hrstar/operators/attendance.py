@@ -1,40 +1,28 @@
 """Meeting attendance: cut participants out of each report, parse, measure, stage.
 
-A report file is one row; its lines are cut with array functions inside that
-row, so finding the section markers and judging the whole file never needs a
-shuffle.  Only the clean participant lines are exploded into rows.
+A report file is one row, read and judged as a whole by the task that scans
+it, so no step needs a shuffle.  Only the participants of valid files become
+rows.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hrstar.functions.text import blank_to_null, strip_unicode, too_wide
 from hrstar.functions.times import (
-    parse_meeting_stamp,
     round_half_even_div,
     seconds_between,
     wall_clock,
     timedelta_text,
 )
+from hrstar.sources.participants import parse_participants
 
 START_MARKER = "2. Participants"
 END_MARKER = "3. In-Meeting Activities"
-# Participant columns of a report, by header name, and their output names.
-PARTICIPANT_FIELDS = (
-    ("Name", "name"),
-    ("First Join", "first_join_text"),
-    ("Last Leave", "last_leave_text"),
-    ("In-Meeting Duration", "in_meeting_duration"),
-    ("Email", "email"),
-    ("Participant ID (UPN)", "participant_id"),
-    ("Role", "role"),
-)
 CLEAN_ATTENDANCE_COLUMNS = ["path", "name", "first_join", "last_leave", "in_meeting_duration",
                             "email", "participant_id", "role", "calculated_duration",
                             "duration_minutes"]
@@ -43,9 +31,9 @@ ATTENDANCE_COLUMNS = ["name", "first_join", "last_leave", "in_meeting_duration",
                       "source_file", "etl_loaded_at"]
 
 
-def _udf_helpers():
-    """Build the per-file helpers inside a closure, so Spark ships their code
-    to the Python workers by value and the workers need not import this package."""
+def _section_cutter():
+    """Build the per-file function in a closure, so Spark ships its code to the
+    Python workers by value and the workers need not import this package."""
     start_marker, end_marker = START_MARKER, END_MARKER
 
     def participants_section(raw):
@@ -71,54 +59,24 @@ def _udf_helpers():
             return None, "no_end_marker"
         return [line for line in lines[start + 1:end] if line.strip()], None
 
-    def cut_participants(content: pd.Series) -> pd.DataFrame:
-        cut = [participants_section(raw) for raw in content]
-        return pd.DataFrame({"section": [c[0] for c in cut], "failure": [c[1] for c in cut]})
-
-    return participants_section, cut_participants
-
+    def report_rows(raw):
+        lines, failure = participants_section(raw)
+        return [line.split("\t") for line in lines or ()], failure
 
-participants_section, _cut = _udf_helpers()
-# Arrow-batched: one call per batch of report files.
-cut_participants = F.pandas_udf(_cut, T.StructType([
-    T.StructField("section", T.ArrayType(T.StringType())),
-    T.StructField("failure", T.StringType()),
-]))
+    return participants_section, report_rows
 
 
-def _field(fields, header, name):
-    idx = F.array_position(header, F.lit(name)).cast("int")
-    return F.get(fields, idx - 1)
+participants_section, _report_rows = _section_cutter()
 
 
 def parse_meeting_reports(reports: DataFrame, extension: str = ".csv") -> DataFrame:
-    """One row per report file with its participant header, data lines and failure.
+    """One row per report file: ``path``, ``failure`` and its ``participants``.
 
     ``failure`` is the first of ``bad_encoding``, ``no_participants_marker``,
     ``no_end_marker`` and ``bad_time`` that holds, NULL for a valid file.
-    Files with another extension are left out.  Decoding and cutting the
-    section is the only Python step; the fields and times are parsed on the
-    JVM.
+    Files with another extension are left out.
     """
-    files = reports.where(F.col("path").endswith(extension)).select(
-        "path", cut_participants("content").alias("_cut"))
-    df = files.select(
-        "path",
-        F.split(F.get(F.col("_cut.section"), 0), "\t", -1).alias("_header"),
-        F.filter(F.col("_cut.section"), lambda x, i: i > 0).alias("_data"),
-        F.col("_cut.failure").alias("_failure"),
-    )
-    fj_idx = F.array_position("_header", F.lit("First Join")).cast("int") - 1
-    ll_idx = F.array_position("_header", F.lit("Last Leave")).cast("int") - 1
-    stamps = F.transform("_data", lambda line: F.struct(
-        F.get(F.split(line, "\t", -1), fj_idx).alias("fj"),
-        F.get(F.split(line, "\t", -1), ll_idx).alias("ll")))
-
-    def bad_line(s):
-        return parse_meeting_stamp(s["fj"]).isNull() | parse_meeting_stamp(s["ll"]).isNull()
-
-    failure = F.coalesce(F.col("_failure"), F.when(F.exists(stamps, bad_line), F.lit("bad_time")))
-    return df.select("path", "_header", "_data", failure.alias("failure"))
+    return parse_participants(reports, extension, _report_rows, empty_times=False)
 
 
 def meeting_report_failures(parsed: DataFrame) -> DataFrame:
@@ -132,39 +90,18 @@ def clean_meeting_reports(parsed: DataFrame) -> DataFrame:
     ``duration_minutes`` is the stay in minutes rounded half to even to one
     decimal and ``calculated_duration`` renders it as ``H:MM:SS`` after whole
     days; a NULL role stays.
-
-    Each line is parsed inside the array it came in, and the parsed structs
-    are then exploded.  Later filters (such as the staging checks) can then
-    only be pushed down as far as the explode, where the parsed values are
-    plain struct fields, instead of repeating the parse inside the filter.
     """
-    def parse_line(line):
-        fields = F.split(line, "\t", -1)
-        cell = {n: blank_to_null(_field(fields, F.col("_header"), h)) for h, n in PARTICIPANT_FIELDS}
-        return F.struct(
-            cell["name"].alias("name"),
-            parse_meeting_stamp(cell["first_join_text"]).alias("first_join"),
-            parse_meeting_stamp(cell["last_leave_text"]).alias("last_leave"),
-            cell["in_meeting_duration"].alias("in_meeting_duration"),
-            cell["email"].alias("email"),
-            cell["participant_id"].alias("participant_id"),
-            strip_unicode(cell["role"]).alias("role"),
-        )
-
-    def measure(row):
-        secs = seconds_between(row["first_join"], row["last_leave"])
-        return F.struct(
-            *[row[c].alias(c) for c in CLEAN_ATTENDANCE_COLUMNS[1:8]],
+    rows = parsed.where(F.col("failure").isNull()).select("path", F.inline("participants"))
+    secs = seconds_between("first_join", "last_leave")
+    return (
+        rows.withColumn("role", strip_unicode("role"))
+        .where(~F.coalesce(F.lower("role") == F.lit("organizer"), F.lit(False)))
+        .select(
+            *CLEAN_ATTENDANCE_COLUMNS[:8],
             timedelta_text(secs).alias("calculated_duration"),
             (round_half_even_div(secs, 6) / F.lit(10.0)).alias("duration_minutes"),
         )
-
-    def keep(row):
-        return ~F.coalesce(F.lower(row["role"]) == F.lit("organizer"), F.lit(False))
-
-    valid = F.when(F.col("failure").isNull(), F.col("_data"))
-    rows = F.transform(F.filter(F.transform(valid, parse_line), keep), measure)
-    return parsed.select("path", F.inline(rows))
+    )
 
 
 def clean_output_name(path) -> F.Column:

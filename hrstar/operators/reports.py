@@ -13,12 +13,24 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrstar.functions.text import name_key
 from hrstar.functions.times import clock_seconds, round_half_away_div, seconds_between
-from hrstar.operators.star import employee_keys, matched_sessions
+from hrstar.operators.star import attendance_session_keys, employee_keys
+
+
+def covered_earlier(start: str, end: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Seconds of a row's time that rows before it cover, among rows alike in ``keys``.
+
+    ``order`` begins with the start, so what earlier rows cover of a row
+    reaches from its start to the latest of their ends.
+    """
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    covered = seconds_between(F.col(start), F.least(F.max(end).over(before), F.col(end)))
+    return F.when(F.max(end).over(before) > F.col(start), covered).otherwise(0)
+
 
 # ---------------------------------------------------------------- absences
 
@@ -89,6 +101,39 @@ def absence_hours_total(absence: DataFrame, dim_emp: DataFrame) -> DataFrame:
     )
 
 
+def absence_hours_by_month(absence: DataFrame, dim_emp: DataFrame) -> DataFrame:
+    """Hours absent per employee, reason and month, absences cut where a month begins.
+
+    Clocks and weights are those of ``absence_hours_by_reason``.  An absence
+    that ends before it starts counts as negative; months that an absence
+    only touches have no row.
+    """
+    def seconds(date):
+        return F.datediff(date, F.lit(_dt.date(1970, 1, 1))).cast("long") * 86400
+
+    weight = F.when(F.col("reason") == "ANNUAL LEAVE", ANNUAL_LEAVE_HOURS_PER_DAY).otherwise(OTHER_HOURS_PER_DAY)
+    begins, ends = seconds("sdate") + clock_seconds("shour"), seconds("edate") + clock_seconds("ehour")
+    spans = absence.select(
+        name_key("name").alias("_k"), "reason",
+        F.least(begins, ends).alias("_from"), F.greatest(begins, ends).alias("_to"),
+        F.when(ends < begins, -weight).otherwise(weight).alias("_weight"),
+        F.when((begins + ends).isNotNull(), F.sequence(
+            F.trunc(F.least("sdate", "edate"), "MM"), F.trunc(F.greatest("sdate", "edate"), "MM"),
+            F.expr("INTERVAL 1 MONTH"))).alias("_months"),
+    )
+    piece = F.least("_to", seconds(F.add_months("month", 1))) - F.greatest("_from", seconds(F.col("month")))
+    per_key = (
+        spans.select("*", F.explode("_months").alias("month")).where(piece > 0)
+        .groupBy("_k", "reason", "month").agg(F.sum(piece * F.col("_weight")).alias("_w"))
+    )
+    return (
+        per_key.join(employee_keys(dim_emp), "_k")
+        .select("employee_id", "employee_name", "coordinator_name", "reason", "month",
+                _hundredths_to_hours(round_half_away_div(F.col("_w") * 100, 86400)).alias("total_hours_absent"))
+        .orderBy(F.col("employee_id").asc_nulls_last(), F.col("reason").asc_nulls_last(), "month")
+    )
+
+
 # Reason flags, in output order.
 REASON_FLAGS = (
     ("had_exam", "EXAM"), ("had_faculty", "FACULTY"), ("had_project", "PROJECT"),
@@ -127,14 +172,25 @@ def unmatched_names(rows: DataFrame, employees: DataFrame, count_name: str) -> D
 # ---------------------------------------------------------------- attendance
 
 
+def _rows_by_session(attendance: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Attendance rows (``_rows``) for each name key and session that exists.
+
+    Rows are counted by what their file names say before they meet the sessions.
+    """
+    per_key = attendance_session_keys(attendance).groupBy("_k", "_discipline", "_file_session").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    known = sessions.select(F.col("discipline").alias("_discipline"), F.col("session_name").alias("_file_session"))
+    return per_key.join(known, ["_discipline", "_file_session"])
+
+
 def _per_employee(per_key: DataFrame, dim_emp: DataFrame) -> DataFrame:
     return per_key.join(employee_keys(dim_emp), "_k")
 
 
 def sessions_attended(attendance: DataFrame, dim_emp: DataFrame, sessions: DataFrame) -> DataFrame:
     """Distinct sessions attended per employee, with location and coordinator."""
-    per_key = matched_sessions(attendance, sessions).groupBy("_k").agg(
-        F.count_distinct("session_id").alias("total_sessions_attended"))
+    per_key = _rows_by_session(attendance, sessions).groupBy("_k").agg(
+        F.count(F.lit(1)).alias("total_sessions_attended"))
     return (
         _per_employee(per_key, dim_emp)
         .select("employee_id", "employee_name", "location", "coordinator_name",
@@ -164,8 +220,7 @@ def session_attendance_matrix(attendance: DataFrame, dim_emp: DataFrame, session
                               programme: Sequence[tuple[str, int]] = PROGRAMME_SESSIONS) -> DataFrame:
     """YES/NO per employee for each named session of the programme."""
     cols = [(d, n, f"{d.lower()}_session{n}") for d, count in programme for n in range(1, count + 1)]
-    m = matched_sessions(attendance, sessions)
-    per_key = m.groupBy("_k").agg(*[
+    per_key = _rows_by_session(attendance, sessions).groupBy("_k").agg(*[
         F.max((F.col("_discipline") == F.lit(d)) & (F.col("_file_session") == F.lit(f"Session{n}")))
         .alias(name) for d, n, name in cols])
     yes_no = [F.when(F.col(name), F.lit("YES")).otherwise(F.lit("NO")).alias(name)
@@ -180,9 +235,9 @@ def session_attendance_matrix(attendance: DataFrame, dim_emp: DataFrame, session
 def attendance_by_discipline(attendance: DataFrame, dim_emp: DataFrame, sessions: DataFrame,
                              disciplines: Sequence[str] = DISCIPLINES) -> DataFrame:
     """Matched attendance rows per employee name and discipline (namesakes merge)."""
-    m = matched_sessions(attendance, sessions)
-    per_key = m.groupBy("_k").agg(*[
-        F.count_if(F.col("_discipline") == F.lit(d)).alias(d.lower()) for d in disciplines])
+    per_key = _rows_by_session(attendance, sessions).groupBy("_k").agg(*[
+        F.sum(F.when(F.col("_discipline") == F.lit(d), F.col("_rows")).otherwise(0)).alias(d.lower())
+        for d in disciplines])
     return (
         _per_employee(per_key, dim_emp)
         .groupBy("employee_name")
@@ -190,6 +245,27 @@ def attendance_by_discipline(attendance: DataFrame, dim_emp: DataFrame, sessions
     )
 
 
+def attendance_minutes_by_session(attendance: DataFrame, dim_emp: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Minutes each employee spent in each session, beside the session's length.
+
+    Stays that overlap count once, gaps do not count, and a stay that ends
+    before it starts counts nothing.
+    """
+    keys = ["_k", "_discipline", "_file_session"]
+    stays = attendance_session_keys(attendance).select(
+        *keys, "first_join", F.greatest("first_join", "last_leave").alias("left"))
+    secs = seconds_between("first_join", "left") - covered_earlier("first_join", "left", keys, ["first_join", "left"])
+    per_key = stays.withColumn("_secs", secs).groupBy(*keys).agg(F.sum("_secs").alias("_secs"))
+    known = sessions.withColumns({"_discipline": F.col("discipline"), "_file_session": F.col("session_name")})
+    return (
+        _per_employee(per_key.join(known, keys[1:]), dim_emp)
+        .select("employee_id", "employee_name", "session_id", "discipline", "session_name", "session_date",
+                (F.col("_secs") / F.lit(60.0)).alias("minutes_attended"),
+                (seconds_between("start_time", "end_time") / F.lit(60.0)).alias("session_minutes"))
+        .orderBy(F.col("employee_id").asc_nulls_last(), "session_id")
+    )
+
+
 # ---------------------------------------------------------------- timesheets
 
 # Report grouping: extra key columns and the dimension that names them.
@@ -202,24 +278,33 @@ TIMESHEET_GROUPINGS = {
     "week": ("week_number",),
 }
 HOURS_PER_DAY = 8
+TOTAL_KEYS = ["employee_id", "project_id", "task_id", "work_type", "location", "week_number"]
+
+
+def worked_seconds(timesheet: DataFrame) -> DataFrame:
+    """Loaded timesheet rows as what the totals need: their keys and ``worked_seconds``."""
+    return timesheet.select(*TOTAL_KEYS, seconds_between("start_date", "end_date").alias("worked_seconds"))
 
 
-def timesheet_totals(timesheet: DataFrame, dim_emp: DataFrame, projects: DataFrame,
+def summed_seconds(worked: DataFrame) -> DataFrame:
+    """``worked_seconds`` added up over rows that are alike in every key, for use by several totals."""
+    return worked.groupBy(*TOTAL_KEYS).agg(F.sum("worked_seconds").alias("worked_seconds"))
+
+
+def timesheet_totals(worked: DataFrame, dim_emp: DataFrame, projects: DataFrame,
                      tasks: DataFrame, by: str, measure: str) -> DataFrame:
     """Hours or 8-hour days worked per employee and one grouping, unrounded.
 
     Seconds are summed as integers, per (employee_id, key), and divided once,
     so totals do not depend on the order of addition; names and descriptions
-    are attached to the aggregated rows.
+    are attached to the aggregated rows.  Loaded rows have a known project and
+    task, so neither is checked again.
     """
     p = projects.select("project_id", "description")
     t = tasks.select("task_id", F.col("description").alias("task_description"))
-    rows = timesheet.join(p.select("project_id"), "project_id", "left_semi").join(
-        t.select("task_id"), "task_id", "left_semi")
     key = {"employee": [], "project": ["project_id"], "task": ["task_id"],
            "work_type": ["work_type"], "location": ["location"], "week": ["week_number"]}[by]
-    per_key = rows.groupBy("employee_id", *key).agg(
-        F.sum(seconds_between("start_date", "end_date")).alias("_secs"))
+    per_key = worked.groupBy("employee_id", *key).agg(F.sum("worked_seconds").alias("_secs"))
     e = dim_emp.select("employee_id", F.col("name").alias("employee_name"))
     out = per_key.join(e, "employee_id")
     if by == "project":
@@ -233,6 +318,26 @@ def timesheet_totals(timesheet: DataFrame, dim_emp: DataFrame, projects: DataFra
     return out.select(*cols, (F.col("_secs") / F.lit(divisor)).alias(name)).orderBy(*order)
 
 
+def timesheet_overlaps(timesheet: DataFrame) -> DataFrame:
+    """Numbered timesheet rows that overlap another row of their employee.
+
+    ``double_booked_hours`` is the part of a row that the employee's rows
+    before it, by start and number, already cover.  Loaded rows start and end
+    on one day, so an employee's days are compared apart from each other.
+    """
+    keys, order = ["employee_id", "_day"], ["start_date", "id_timesheet"]
+    rows = timesheet.where("end_date > start_date").withColumn("_day", F.to_date("start_date"))
+    following = F.lead("start_date").over(Window.partitionBy(*keys).orderBy(*order))
+    return (
+        rows.withColumn("_double", covered_earlier("start_date", "end_date", keys, order))
+        .withColumn("_next", following)
+        .where("_double > 0 or _next < end_date")
+        .select("id_timesheet", "employee_id", "project_id", "task_id", "start_date", "end_date",
+                (seconds_between("start_date", "end_date") / F.lit(3600.0)).alias("hours_worked"),
+                (F.col("_double") / F.lit(3600.0)).alias("double_booked_hours"))
+    )
+
+
 # ---------------------------------------------------------------- overview
 
 

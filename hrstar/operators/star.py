@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hrstar.functions.text import name_key
 from hrstar.functions.times import seconds_between
-from hrstar.operators.keys import assign_keys
 
 
 def dim_employee(employees: DataFrame, coordinators: DataFrame, dev_mentors: DataFrame,
@@ -62,30 +61,37 @@ def file_session_of(source_file) -> F.Column:
     return F.nullif(F.regexp_extract(source_file, r"Session[0-9]+", 0), F.lit(""))
 
 
-def dim_session(attendance: DataFrame) -> DataFrame:
-    """One session per (join date, discipline), numbered globally and per discipline.
+def named_sessions(attendance: DataFrame) -> DataFrame:
+    """One session per (join date, discipline), named by its number within the discipline.
 
     The numbering runs over the aggregated sessions, which number
-    disciplines times training days, not over attendance rows.  The global
-    number comes from range-partitioned keys, so no step gathers every
-    session into one task; the number within a discipline is a window per
-    discipline.
+    disciplines times training days, not over attendance rows.
     """
-    sessions = attendance.groupBy(
-        F.to_date("first_join").alias("session_date"),
-        discipline_of(F.col("source_file")).alias("discipline"),
-    ).agg(F.min("first_join").alias("start_time"), F.max("last_leave").alias("end_time"))
-    numbered = assign_keys(
-        sessions, [F.col("discipline").asc_nulls_last(), F.col("session_date").asc_nulls_last()],
-        "session_id")
     within = Window.partitionBy("discipline").orderBy(F.col("session_date").asc_nulls_last())
-    return numbered.select(
-        "session_id",
-        "discipline",
-        "session_date",
-        F.concat(F.lit("Session"), F.row_number().over(within).cast("string")).alias("session_name"),
-        "start_time",
-        "end_time",
+    return (
+        attendance.groupBy(
+            F.to_date("first_join").alias("session_date"),
+            discipline_of(F.col("source_file")).alias("discipline"),
+        )
+        .agg(F.min("first_join").alias("start_time"), F.max("last_leave").alias("end_time"))
+        .withColumn("session_no", F.row_number().over(within))
+        .withColumn("session_name", F.concat(F.lit("Session"), F.col("session_no").cast("string")))
+    )
+
+
+def dim_session(attendance: DataFrame) -> DataFrame:
+    """The sessions, also numbered over all disciplines in order of discipline and date.
+
+    A session's number is its place in its discipline after all sessions of
+    the disciplines before, so only one row per discipline meets in one task.
+    """
+    sessions = named_sessions(attendance)
+    before = Window.orderBy(F.col("discipline").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sessions.groupBy("discipline").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("discipline").alias("_of"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return sessions.join(offsets, F.col("discipline").eqNullSafe(F.col("_of"))).select(
+        (F.col("_offset") + F.col("session_no")).alias("session_id"),
+        "discipline", "session_date", "session_name", "start_time", "end_time",
     )
 
 
@@ -149,10 +155,6 @@ def dim_date(timesheet: DataFrame, column: str = "created_at") -> DataFrame:
     )
 
 
-def worked_seconds(timesheet: DataFrame) -> DataFrame:
-    return timesheet.withColumn("_secs", seconds_between("start_date", "end_date"))
-
-
 def fact_timesheet(timesheet: DataFrame, dim_emp: DataFrame, projects: DataFrame,
                    tasks: DataFrame) -> DataFrame:
     """Loaded timesheet rows with names, hours and days (8-hour days) worked."""

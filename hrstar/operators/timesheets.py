@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrstar.functions.text import too_wide
-from hrstar.functions.times import parse_day_first_12h, wall_clock
+from hrstar.functions.times import parse_day_first_12h, seconds_between, wall_clock
 from hrstar.operators.keys import assign_keys
 from hrstar.operators.lookups import flag_exists
 
@@ -78,6 +78,34 @@ def number_timesheets(loaded: DataFrame, start=1) -> DataFrame:
         *TIMESHEET_COLUMNS)
 
 
+def lines_by_source(loaded: DataFrame) -> DataFrame:
+    """Each loaded (sheet_file, line_no) once, with how many further rows repeat it (``rejected_rows``).
+
+    The row that stays is the earliest by submission time.
+    """
+    rest = [c for c in loaded.columns if c not in ("created_at", "sheet_file", "line_no")]
+    return (
+        loaded.groupBy("sheet_file", "line_no")
+        .agg(F.min(F.struct("created_at", *rest)).alias("_line"), (F.count(F.lit(1)) - 1).alias("rejected_rows"))
+        .select("sheet_file", "line_no", "_line.*", "rejected_rows")
+    )
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """One row for each rejected repeat of a file line, with the reason."""
+    return lines.where("rejected_rows > 0").select(
+        "sheet_file", "line_no", F.explode(F.sequence(F.lit(1), F.col("rejected_rows").cast("int"))).alias("repeat_no"),
+        F.lit("file and line already loaded").alias("reject_reason"))
+
+
+def resubmissions(lines: DataFrame) -> DataFrame:
+    """File lines with repeats: how many, and the hours that counting them adds."""
+    hours = seconds_between("start_date", "end_date") / F.lit(3600.0)
+    return lines.where("rejected_rows > 0").select(
+        "sheet_file", "line_no", "employee_id", "rejected_rows",
+        (F.col("rejected_rows") * hours).alias("overcounted_hours"))
+
+
 def timesheet_rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status").isNotNull()).select(
         *SOURCE_COLUMNS, "status", "reject_reason")

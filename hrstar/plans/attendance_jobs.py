@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hrstar.operators import attendance as at
 from hrstar.operators import reports as rp
@@ -10,31 +11,39 @@ from hrstar.operators import star
 from hrstar.plans.context import Loaded
 from hrstar.session import output_dir
 from hrstar.sources.sinks import full_refresh, remove_own_folder, stage, write_clean_csv
-from pyspark.sql import functions as F
+
+
+def _write_clean(spark: SparkSession, data_dir: str, files: DataFrame, name: str) -> DataFrame:
+    """The clean rows of parsed reports, also written as one CSV output per report."""
+    clean, _ = stage(at.clean_meeting_reports(files), spark, name)
+    outputs = {"folder": at.report_folder(F.col("path")), "output": at.clean_output_name(F.col("path"))}
+    write_clean_csv(clean, output_dir(spark, data_dir, "clean", name), outputs)
+    return clean
 
 
 def clean_meeting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Participant rows of every valid ``.csv`` report, organizers dropped."""
-    return Loaded(spark, data_dir).clean_attendance
+    """Participant rows of every valid ``.csv`` report, organizers dropped.
 
+    Writes one output per report, ``Processed_<stem>`` in its input folder's name.
+    """
+    return _write_clean(spark, data_dir, Loaded(spark, data_dir).meeting_files, "meeting-reports")
 
-def write_clean_meeting_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """One clean CSV output per report, named ``Processed_<stem>``, per input folder."""
-    clean = Loaded(spark, data_dir).clean_attendance
-    labelled = clean.withColumn("folder", at.report_folder(F.col("path"))).withColumn(
-        "output", at.clean_output_name(F.col("path")))
-    write_clean_csv(labelled.drop("path"), out_dir, by=["folder", "output"])
-    return clean
+
+def clean_meeting_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for reports delivered as workbooks."""
+    return _write_clean(spark, data_dir, Loaded(spark, data_dir).meeting_workbooks, "meeting-workbooks")
 
 
 def meeting_report_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return at.meeting_report_failures(Loaded(spark, data_dir).meeting_files)
 
 
-def run_attendance_load(spark: SparkSession, data_dir: str, target: str | None = None) -> dict:
-    """Full refresh of the attendance staging table, rejects kept apart, counts."""
-    target = target or output_dir(spark, data_dir, "tables", "attendance")
-    staged, path = stage(Loaded(spark, data_dir).attendance_classified, spark, "attendance-load")
+def meeting_workbook_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return at.meeting_report_failures(Loaded(spark, data_dir).meeting_workbooks)
+
+
+def _load(spark: SparkSession, classified: DataFrame, target: str) -> dict:
+    staged, path = stage(classified, spark, "attendance-load")
     out = {
         "attendance": full_refresh(at.loaded_attendance(staged), target, spark),
         "rejects": full_refresh(at.attendance_rejects(staged), target + "_rejects", spark),
@@ -44,10 +53,32 @@ def run_attendance_load(spark: SparkSession, data_dir: str, target: str | None =
     return out
 
 
+def run_attendance_load(spark: SparkSession, data_dir: str, target: str | None = None) -> dict:
+    """Full refresh of the attendance staging table, rejects kept apart, counts."""
+    target = target or output_dir(spark, data_dir, "tables", "attendance")
+    return _load(spark, Loaded(spark, data_dir).attendance_classified, target)
+
+
 def load_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_attendance_load(spark, data_dir)["attendance"]
 
 
+def load_all_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One attendance table from the reports of both formats, as a full refresh.
+
+    Also writes one clean output per report, the failed reports, the
+    rejected rows and the counts.
+    """
+    lo = Loaded(spark, data_dir)
+    target = output_dir(spark, data_dir, "tables", "all_attendance")
+    files, path = stage(lo.meeting_files.unionByName(lo.meeting_workbooks), spark, "meeting-files")
+    full_refresh(at.meeting_report_failures(files), target + "_failed_files", spark)
+    clean = _write_clean(spark, data_dir, files, "all-meetings")
+    loaded = _load(spark, at.classify_attendance_load(clean, lo.as_of), target)["attendance"]
+    remove_own_folder(spark, path)
+    return loaded
+
+
 def dim_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return Loaded(spark, data_dir).dim_session
 
@@ -59,22 +90,22 @@ def fact_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_attended(spark: SparkSession, data_dir: str) -> DataFrame:
     lo = Loaded(spark, data_dir)
-    return rp.sessions_attended(lo.attendance, lo.dim_employee, lo.dim_session)
+    return rp.sessions_attended(lo.attendance, lo.dim_employee, lo.sessions)
 
 
 def sessions_attended_vs_available(spark: SparkSession, data_dir: str) -> DataFrame:
     lo = Loaded(spark, data_dir)
-    return rp.sessions_attended_vs_available(lo.attendance, lo.dim_employee, lo.dim_session)
+    return rp.sessions_attended_vs_available(lo.attendance, lo.dim_employee, lo.sessions)
 
 
 def session_attendance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     lo = Loaded(spark, data_dir)
-    return rp.session_attendance_matrix(lo.attendance, lo.dim_employee, lo.dim_session)
+    return rp.session_attendance_matrix(lo.attendance, lo.dim_employee, lo.sessions)
 
 
 def attendance_by_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     lo = Loaded(spark, data_dir)
-    return rp.attendance_by_discipline(lo.attendance, lo.dim_employee, lo.dim_session)
+    return rp.attendance_by_discipline(lo.attendance, lo.dim_employee, lo.sessions)
 
 
 def unmatched_attendance_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +115,10 @@ def unmatched_attendance_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attendance_rows_without_session(spark: SparkSession, data_dir: str) -> DataFrame:
     lo = Loaded(spark, data_dir)
-    return star.attendance_rows_without_session(lo.attendance, lo.dim_session)
+    return star.attendance_rows_without_session(lo.attendance, lo.sessions)
+
+
+def attendance_minutes_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes each employee spent in each session beside the session's length."""
+    lo = Loaded(spark, data_dir)
+    return rp.attendance_minutes_by_session(lo.attendance, lo.dim_employee, lo.dim_session)

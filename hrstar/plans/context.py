@@ -13,6 +13,7 @@ from hrstar.operators import roster as ro
 from hrstar.operators import star
 from hrstar.operators import timesheets as ts
 from hrstar.sources.tables import Tables
+from hrstar.sources.workbooks import parse_meeting_workbooks
 
 # Load time stamped on rows a run loads, and given to timesheet lines that
 # carry no submission time.  Jobs take it as an argument so reruns agree.
@@ -64,6 +65,10 @@ class Loaded:
     def meeting_files(self) -> DataFrame:
         return at.parse_meeting_reports(self.t.meeting_reports)
 
+    @cached_property
+    def meeting_workbooks(self) -> DataFrame:
+        return parse_meeting_workbooks(self.t.meeting_workbooks)
+
     @cached_property
     def clean_attendance(self) -> DataFrame:
         return at.clean_meeting_reports(self.meeting_files)
@@ -76,6 +81,11 @@ class Loaded:
     def attendance(self) -> DataFrame:
         return at.loaded_attendance(self.attendance_classified)
 
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """Sessions by discipline and name, which is all that most reports need."""
+        return star.named_sessions(self.attendance)
+
     @cached_property
     def dim_session(self) -> DataFrame:
         return star.dim_session(self.attendance)

@@ -14,7 +14,7 @@ from hrstar.operators import timesheets as ts
 from hrstar.plans import absence_jobs, attendance_jobs, roster_jobs, timesheet_jobs
 from hrstar.plans.context import Loaded
 from hrstar.session import output_dir
-from hrstar.sources.sinks import full_refresh, run_together
+from hrstar.sources.sinks import full_refresh, remove_own_folder, run_together, stage
 
 
 def _row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
@@ -85,6 +85,8 @@ def run_reports(spark: SparkSession, data_dir: str, target_dir: str | None = Non
     dim_emp, sessions = tb["dim_employee"], tb["dim_session"]
     absence, attendance, timesheet = built["absence"], built["attendance"], built["timesheet"]
     projects, tasks = built["projects"], built["tasks"]
+    # One pass over the timesheets serves all twelve totals.
+    worked, worked_path = stage(rp.summed_seconds(rp.worked_seconds(timesheet)), spark, "worked-seconds")
     reports = {
         "sessions_attended": rp.sessions_attended(attendance, dim_emp, sessions),
         "sessions_attended_vs_available": rp.sessions_attended_vs_available(attendance, dim_emp, sessions),
@@ -97,10 +99,11 @@ def run_reports(spark: SparkSession, data_dir: str, target_dir: str | None = Non
     for measure in ("days", "hours"):
         for by in ("employee", "project", "task", "work_type", "location", "week"):
             reports[f"{measure}_by_{by}"] = rp.timesheet_totals(
-                timesheet, dim_emp, projects, tasks, by, measure)
+                worked, dim_emp, projects, tasks, by, measure)
     written = run_together({
         name: (lambda name=name, df=df: full_refresh(df, f"{target_dir}/{name}", spark))
         for name, df in reports.items()})
+    remove_own_folder(spark, worked_path)
     return {name: written[name] for name in reports}
 
 
@@ -112,9 +115,9 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employee: sessions attended, hours absent and hours worked."""
     lo = Loaded(spark, data_dir)
-    attended = rp.sessions_attended(lo.attendance, lo.dim_employee, lo.dim_session)
+    attended = rp.sessions_attended(lo.attendance, lo.dim_employee, lo.sessions)
     absent = rp.absence_hours_total(lo.absence, lo.dim_employee)
-    worked = rp.timesheet_totals(lo.timesheet_unnumbered, lo.dim_employee, lo.t.projects,
+    worked = rp.timesheet_totals(rp.worked_seconds(lo.timesheet_unnumbered), lo.dim_employee, lo.t.projects,
                                  lo.t.tasks, "employee", "hours")
     return rp.employee_overview(lo.dim_employee, attended, absent, worked)
 

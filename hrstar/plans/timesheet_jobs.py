@@ -33,6 +33,26 @@ def timesheet_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.timesheet_rejects(Loaded(spark, data_dir).timesheet_classified)
 
 
+def timesheet_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded timesheet rows that overlap another of their employee, with the hours counted twice."""
+    return rp.timesheet_overlaps(ts.number_timesheets(Loaded(spark, data_dir).timesheet_unnumbered))
+
+
+def timesheet_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File lines that were loaded more than once, and the hours that the repeats add.
+
+    Also writes the timesheet lines with each file line once, and the
+    repeats apart with their reason.
+    """
+    lines, path = stage(ts.lines_by_source(Loaded(spark, data_dir).timesheet_unnumbered), spark, "timesheet-lines")
+    target = output_dir(spark, data_dir, "tables", "timesheet_lines")
+    full_refresh(lines.drop("rejected_rows"), target, spark)
+    full_refresh(ts.repeated_lines(lines), target + "_rejects", spark)
+    found = full_refresh(ts.resubmissions(lines), target + "_resubmitted", spark)
+    remove_own_folder(spark, path)
+    return found
+
+
 def dim_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_project(Loaded(spark, data_dir).t.projects)
 
@@ -52,7 +72,7 @@ def fact_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _totals(spark: SparkSession, data_dir: str, by: str, measure: str) -> DataFrame:
     lo = Loaded(spark, data_dir)
-    return rp.timesheet_totals(lo.timesheet_unnumbered, lo.dim_employee, lo.t.projects,
+    return rp.timesheet_totals(rp.worked_seconds(lo.timesheet_unnumbered), lo.dim_employee, lo.t.projects,
                                lo.t.tasks, by, measure)
 
 

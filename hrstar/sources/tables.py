@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Input tables of the programme, one Parquet file each.
 TABLE_NAMES = (
     "staff", "dev_mentors", "data_mentors", "coordinators", "projects", "tasks",
-    "project_tasks", "timesheet_rows", "calendar_rows", "meeting_reports",
+    "project_tasks", "timesheet_rows", "calendar_rows", "meeting_reports", "meeting_workbooks",
     "staff_updates", "staff_history",
 )
 
@@ -69,6 +69,10 @@ class Tables:
     def meeting_reports(self) -> DataFrame:
         return self._t("meeting_reports")
 
+    @cached_property
+    def meeting_workbooks(self) -> DataFrame:
+        return self._t("meeting_workbooks")
+
     @cached_property
     def staff_updates(self) -> DataFrame:
         return self._t("staff_updates")

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hrstar.sources.participants import parse_participants
+
 # Participant sheets are picked by this part of the sheet name.
 PARTICIPANT_SHEET = "Participant"
 # The header row starts with this cell.
@@ -151,6 +153,37 @@ def workbook_sheet_rows(files: DataFrame, extension: str = ".xlsx") -> DataFrame
             .mapInPandas(_explode_workbooks, SHEET_ROW_SCHEMA))
 
 
+def _workbook_cutter():
+    read_sheets, sheet_part = sheet_rows, PARTICIPANT_SHEET
+    first_cell, end_marker = HEADER_FIRST_CELL, END_MARKER
+
+    def workbook_rows(raw):
+        """Header and data rows of a workbook's participants, and any failure."""
+        try:
+            rows = read_sheets(raw)
+        except Exception:  # whatever is wrong with a damaged file, it is no workbook
+            return [], "bad_workbook"
+        chosen = next((no for no, name, *_ in rows if sheet_part in (name or "")), rows[0][0] if rows else None)
+        cells = [c for no, _, _, c in rows if no == chosen]
+        end = next((i for i, c in enumerate(cells) if c and end_marker in (c[0] or "")), len(cells))
+        start = next((i for i in range(end) if cells[i] and cells[i][0] == first_cell), None)
+        if start is None:
+            return [], "no_header"
+        return [cells[start], *(c for c in cells[start + 1:end] if any((v or "").strip() for v in c))], None
+
+    return workbook_rows
+
+
+def parse_meeting_workbooks(files: DataFrame, extension: str = ".xlsx") -> DataFrame:
+    """One row per workbook: ``path``, ``failure`` and its ``participants``.
+
+    ``failure`` is the first of ``bad_workbook``, ``no_header`` and
+    ``bad_time`` that holds, NULL for a valid file.  The rows have the form of
+    parsed text reports and are cleaned alike; a time may be empty.
+    """
+    return parse_participants(files, extension, _workbook_cutter(), empty_times=True)
+
+
 def workbook_failures(sheet_rows_df: DataFrame) -> DataFrame:
     """Workbook files rejected as a whole, with the kind of failure."""
     return sheet_rows_df.where(F.col("failure").isNotNull()).select("path", "failure")

@@ -9,6 +9,7 @@ import io
 import zipfile
 from xml.sax.saxutils import escape
 
+from hrstar.operators import attendance as at
 from hrstar.sources import workbooks as wb
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -91,3 +92,20 @@ def test_read_meeting_workbooks(spark):
     ]
     failures = {r["path"]: r["failure"] for r in wb.workbook_failures(wb.workbook_sheet_rows(df)).collect()}
     assert failures == {"/in/ETL_Session5.xlsx": "bad_workbook"}
+
+
+def test_clean_meeting_workbooks(spark):
+    late = ["Late", "4/21/25, 9:00:00 AM", "", "", "", "", " organizer "]
+    more = [
+        ("/in/ETL_Session7.xlsx", xlsx([("Participants", [HEADER, ["Dan", "4/21/25, 9:00:00 AM", None], late])])),
+        ("/in/ETL_Session8.xlsx", xlsx([("Participants", [HEADER, ["Dan", "13/45/25, 9:00:00 AM", None]])])),
+        ("/in/ETL_Session9.xlsx", xlsx([("Participants", [["3. In-Meeting Activities"], HEADER, ANA])])),
+        ("/in/ETL_Session10.xlsx", b""),
+    ]
+    parsed = wb.parse_meeting_workbooks(spark.createDataFrame(FILES + more, "path string, content binary"))
+    failures = {r["path"][15:-5]: r["failure"] for r in at.meeting_report_failures(parsed).collect()}
+    assert failures == {"4": "no_header", "5": "bad_workbook", "8": "bad_time", "9": "no_header", "10": "bad_workbook"}
+    rows = sorted((r["path"][15:-5], r["name"], r["duration_minutes"], r["calculated_duration"], r["role"])
+                  for r in at.clean_meeting_reports(parsed).collect())
+    assert rows == [("1", "Ana Pop", 60.0, "1:00:00", "Attendee"), ("1", "Bob Ion", 30.0, "0:30:00", None),
+                    ("2", "Ana Pop", 60.0, "1:00:00", "Attendee"), ("3", "Cid", None, None, None), ("7", "Dan", None, None, None)]
