@@ -17,8 +17,6 @@ from hrstar.functions.text import col_of
 
 # Timesheet stamps, day first with a 12-hour clock: 23/12/2024 10:00 AM.
 DAY_FIRST_12H = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}) ([AaPp][Mm])\z"
-# Meeting report stamps: 6/4/25, 10:46:06 AM (two-digit years are 20yy).
-MEETING_STAMP = r"^(\d{1,2})/(\d{1,2})/(\d{2}), (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])\z"
 # Calendar dates after the date/clock split, month first: 6/2/2025.
 MONTH_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 # Calendar start or end text: a run of digits and slashes, white space, the rest.
@@ -63,19 +61,6 @@ def parse_day_first_12h(text: Column | str) -> Column:
     return F.try_make_timestamp_ntz(_int(p, 2), _int(p, 1), _int(p, 0), hour, _int(p, 4), F.lit(0))
 
 
-def parse_meeting_stamp(text: Column | str) -> Column:
-    """``M/d/yy, h:mm:ss AM`` to ``timestamp_ntz``; NULL when it does not parse.
-
-    The fields of a matching text are the seven pieces between ``/``,
-    ``, ``, ``:`` and the space before the meridiem.
-    """
-    p = _parts(col_of(text), MEETING_STAMP, ", |[/ :]")
-    hour = _hour_of_12h(_int(p, 3), F.get(p, 6))
-    sec = _int(p, 5)
-    ts = F.try_make_timestamp_ntz(_int(p, 2) + 2000, _int(p, 0), _int(p, 1), hour, _int(p, 4), sec)
-    return F.when(sec < 60, ts)
-
-
 def parse_month_first_date(text: Column | str) -> Column:
     """``M/d/yyyy`` (one or two digits for month and day) to ``date``; NULL otherwise."""
     p = _parts(col_of(text), MONTH_FIRST_DATE, "/")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hrstar.functions import reasons, text, times
+from hrstar.sources.participants import parse_participants
 
 
 def one(spark, expr, value, ddl="v string"):
@@ -39,10 +40,15 @@ def test_parse_day_first_12h(spark, value, expected):
     ("13/4/25, 10:46:06 AM", None),
     ("6/4/2025, 10:46:06 AM", None),
     ("6/4/25 10:46:06 AM", None),
+    ("6/4/25, 10:46:06 AM\n", None),
     (None, None),
 ])
-def test_parse_meeting_stamp(spark, value, expected):
-    assert one(spark, times.parse_meeting_stamp("v"), value) == expected
+def test_meeting_times(spark, value, expected):
+    files = spark.createDataFrame([("a.csv", b"")], "path string, content binary")
+    rows = [["First Join"], [value]]
+    found = parse_participants(files, ".csv", lambda raw: (rows, None), empty_times=True).first()
+    assert (found.participants[0].first_join if found.participants else None) == expected
+    assert (found.failure == "bad_time") == (value is not None and expected is None)
 
 
 @pytest.mark.parametrize("value,expected", [

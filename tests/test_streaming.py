@@ -18,7 +18,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from hrstar.functions.times import parse_day_first_12h, parse_meeting_stamp, wall_clock
+from hrstar.functions.times import parse_day_first_12h, wall_clock
 from hrstar.operators import absences as ab
 from hrstar.operators import history as hi
 from hrstar.operators import timesheets as ts
@@ -137,6 +137,5 @@ def test_wall_clock_ignores_the_session_time_zone(spark):
 
 
 def test_stamps_with_a_final_newline_do_not_parse(spark):
-    row = spark.range(1).select(
-        parse_day_first_12h(F.lit("23/12/2024 02:00 PM\n")), parse_meeting_stamp(F.lit("6/4/25, 10:46:06 AM\n"))).first()
-    assert tuple(row) == (None, None)
+    row = spark.range(1).select(parse_day_first_12h(F.lit("23/12/2024 02:00 PM\n"))).first()
+    assert tuple(row) == (None,)
