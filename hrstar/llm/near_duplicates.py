@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrstar.llm.components import connected_components
@@ -19,8 +19,8 @@ WORDS = 5
 SIMILARITY = 0.8
 ROWS = 5  # minimum hashes in a band
 RECALL = 0.9995  # chance that two texts at the least similarity share a band
-NEIGHBOURS = 4  # members before it that each member of a bucket is compared with
-BUCKET_PART = 1000  # members of a bucket that are put in order together
+PART_WEIGHT = 4_000_000  # n-grams of a group's texts that one part of it holds
+TEXT_WEIGHT = 1_000  # added to each text's n-grams, so that parts of short texts stay small too
 
 
 def bands_for(similarity: float, rows: int, recall: float) -> int:
@@ -93,35 +93,95 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, hasher: MinHasher, wo
     )
 
 
-def _candidate_pairs(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different texts that share a band value, from (``id``, ``n``, ``bands``).
+def _buckets(texts: DataFrame) -> DataFrame:
+    """Texts (``key``, ``n``) by the band values (``grp``) they share, with the bucket's size and leader.
 
-    In every bucket each member meets the bucket's leader and the few members
-    before it in an order of the bucket's own, so small buckets yield all
-    their pairs.  In a large bucket the pairs grow with its members, not with
-    their square; the leaders and orders of its members' other bands tie the
-    same texts together again.
+    The leader is the least of the members in one order for all buckets, so a
+    text has few leaders.  Of buckets with the same members one is enough.
     """
-    rows = texts.select("id", "n", F.explode("bands").alias("bucket")).withColumn(
-        "place", F.xxhash64("id", "bucket")
-    )
-    member = F.struct("place", "id", "n")
+    rows = texts.select("key", "n", F.explode("bands").alias("grp"))
+    place = F.xxhash64("key")
     buckets = (
-        rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min(member).alias("leader")).where("size > 1")
+        rows.groupBy("grp")
+        .agg(
+            F.count("*").alias("size"), F.bit_xor(place).alias("members"),
+            F.min(F.struct(place.alias("place"), "key", "n")).alias("leader"),
+        )
+        .where("size > 1").dropDuplicates(["size", "members"])
     )
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BUCKET_PART)).alias("part")
-    members = rows.join(buckets, "bucket").select("bucket", "leader", part, member.alias("member"))
-    order = Window.partitionBy("bucket", "part").orderBy("member")
-    before = [F.lag("member", n).over(order) for n in range(1, NEIGHBOURS + 1)]
-    a, b = F.col("a"), F.col("b")
-    return (
-        members.select(F.col("member").alias("a"), F.array("leader", *before).alias("others"))
-        .select("a", F.explode(F.array_distinct(F.array_compact("others"))).alias("b"))
-        .where((a["id"] != b["id"]) & (F.least(a["n"], b["n"]) >= similarity * F.greatest(a["n"], b["n"])))
-        .select(F.least(a["id"], b["id"]).alias("a"), F.greatest(a["id"], b["id"]).alias("b"))
-        .distinct()
+    return rows.join(buckets.select("grp", "size", "leader"), "grp")
+
+
+def linked_texts(n: np.ndarray, grams: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text's place and the places after it of the texts that it is linked to.
+
+    Texts come in ascending order of ``n``, their numbers of n-grams, and
+    ``grams`` holds their n-grams one text after the other.
+    """
+    ends = np.cumsum(n, dtype=np.int64)
+    starts = ends - n
+    _, codes = np.unique(grams, return_inverse=True)
+    own = np.zeros(len(codes), bool)
+    last = np.searchsorted(similarity * n, n, side="right")
+    for at in range(len(n) - 1):
+        others = slice(at + 1, last[at])
+        if others.start >= others.stop:
+            continue
+        mine = codes[starts[at] : ends[at]]
+        own[mine] = True
+        found = own[codes[ends[at] : ends[others.stop - 1]]]
+        own[mine] = False
+        shared = np.add.reduceat(found, starts[others] - ends[at], dtype=np.int64)
+        yield at, at + 1 + np.flatnonzero(shared >= similarity * (n[at] + n[others] - shared))
+
+
+def _linked_within(groups: DataFrame, sets: DataFrame, similarity: float, result, schema: str) -> DataFrame:
+    """Compares every two texts of each group (``grp``, ``key``, ``n``, ``label``) on their full sets.
+
+    A large group is dealt into parts, and every two parts meet in a task of
+    their own, so no task holds more than two parts.  ``result`` turns the keys,
+    labels and links of one such meeting into an Arrow table.
+    """
+    parts = groups.groupBy("grp").agg(F.ceil(F.sum(F.col("n") + TEXT_WEIGHT) / PART_WEIGHT).cast("int").alias("parts"))
+    dealt = (
+        groups.join(parts, "grp")
+        .withColumn("part", F.pmod(F.xxhash64("key", F.lit(3)), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("grp", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "key", "label")
     )
 
+    def compare(meeting: pa.Table) -> pa.Table:
+        meeting = meeting.sort_by("n").combine_chunks()
+        part, split = meeting["part"].to_numpy(), meeting["low"][0] != meeting["high"][0]
+        links = linked_texts(
+            meeting["n"].to_numpy(), meeting["grams"].combine_chunks().flatten().to_numpy(), similarity
+        )
+        if split:
+            links = ((at, found[part[found] != part[at]]) for at, found in links)
+        return result(meeting["key"].to_pylist(), meeting["label"].to_pylist(), links)
+
+    return dealt.join(sets, "key").groupBy("grp", "low", "high").applyInArrow(compare, schema)
+
+
+def _links_between_labels(keys: list, labels: list, links: Iterator) -> pa.Table:
+    """One link for every two labels that links connect."""
+    found = {}
+    for at, others in links:
+        for other in others:
+            if labels[at] != labels[other]:
+                found.setdefault((labels[at], labels[other]), (keys[at], keys[other]))
+    a, b = zip(*found.values()) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _link_counts(keys: list, labels: list, links: Iterator) -> pa.Table:
+    """The links of each text."""
+    counts = np.zeros(len(keys), np.int64)
+    for at, others in links:
+        counts[at] += len(others)
+        counts[others] += 1
+    return pa.table({"key": pa.array(keys, pa.binary()), "links": counts})
+
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -131,44 +191,79 @@ def near_duplicates(
 
     Two texts are linked if the Jaccard similarity of their word n-gram sets
     is at least ``similarity``; a class is what links connect.  Texts with the
-    same set are collapsed first.  The number of bands follows from ``recall``;
-    every pair that shares a band value is verified on the full sets.
+    same set are collapsed first.  The number of bands follows from ``recall``.
+
+    Texts that share a band value are first verified against one leader of the
+    bucket.  Where that leaves a bucket in several classes, every two members
+    from different classes are verified too, so no link between classes is
+    missed.  Links are then counted over all pairs of texts in a class, inside
+    tasks that put out one count per text.
 
     Returns the id, ``class_id`` (the smallest id in the class), ``n_links``
-    (verified links of the document's text to other texts) and ``n_copies``
-    (documents with the same set, itself included).  Texts without words are
-    copies of each other and link to nothing.  Rows with a NULL id form no
-    links.
+    (links of the document's text to other texts) and ``n_copies`` (documents
+    with the same set, itself included).  Texts without words are copies of
+    each other and link to nothing.  A row with a NULL id belongs to a class
+    like any other, but gives the class its id only if no row there has one.
     """
     spark = docs.sparkSession
+
+    def written(rows: DataFrame, label: str) -> DataFrame:
+        path = scratch_dir(spark, label)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
     hasher = MinHasher(bands_for(similarity, ROWS, recall), ROWS)
-    path = scratch_dir(spark, "sketches")
-    _sketches(docs, id_col, text_col, hasher, words).write.parquet(path)
-    sketches = spark.read.parquet(path)
+    sketches = written(_sketches(docs, id_col, text_col, hasher, words), "sketches")
+    texts = sketches.groupBy("key").agg(
+        F.min("id").alias("id"), F.count("*").alias("n_copies"), F.first("n").alias("n"), F.first("bands").alias("bands")
+    )
+    buckets = written(_buckets(texts.where("n > 0")), "buckets")
+    sets = written(
+        sketches.select("key", "n", "grams").join(buckets.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]),
+        "sets",
+    )
 
-    texts = (
-        sketches.groupBy("key").agg(F.min(F.struct("id", "n", "bands")).alias("t"), F.count("*").alias("n_copies"))
-        .select("key", "n_copies", "t.*")
+    near = F.least("n", "leader.n") >= similarity * F.greatest("n", "leader.n")
+    pairs = buckets.where(near & (F.col("key") != F.col("leader.key"))).select(
+        F.col("key").alias("a"), F.col("leader.key").alias("b")
     )
-    sets = sketches.select("id", "n", "grams")
-    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
+    left, right = (sets.select(F.col("key").alias(x), F.col("n").alias(f"n_{x}"), F.col("grams").alias(f"grams_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    links_path = scratch_dir(spark, "links")
-    (
-        _candidate_pairs(texts.where("n > 0 and id is not null"), similarity)
-        .join(left, "a").join(right, "b")
-        .where(shared >= similarity * (F.col("n_a") + F.col("n_b") - shared))
-        .select("a", "b").distinct()
-        .write.parquet(links_path)
+    links = written(
+        pairs.distinct().join(left, "a").join(right, "b")
+        .where(shared >= similarity * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"),
+        "links",
+    )
+
+    label = F.coalesce("component", "key").alias("label")
+    members = buckets.where("size > 2").join(connected_components(links), F.col("key") == F.col("node"), "left").select(
+        "grp", "key", "n", label
+    )
+    mixed = members.groupBy("grp").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    more = _linked_within(
+        members.join(mixed, "grp", "left_semi"), sets, similarity, _links_between_labels, "a binary, b binary"
+    )
+    classes = connected_components(written(links.union(more), "all-links"))
+
+    sizes = classes.groupBy("component").agg(F.count("*").alias("size"))
+    large = (
+        classes.join(sizes.where("size > 2"), "component").join(sets.select("key", "n"), F.col("node") == F.col("key"))
+        .select(F.col("component").alias("grp"), "key", "n", F.col("component").alias("label"))
     )
-    links = spark.read.parquet(links_path)
+    counts = _linked_within(large, sets, similarity, _link_counts, "key binary, links long")
+    counts = counts.groupBy("key").agg(F.sum("links").alias("links"))
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    classes = connected_components(links).join(ends, "node")
-    found = texts.select("key", "n_copies", "id").join(classes, F.col("id") == F.col("node"), "left").select(
-        "key", "n_copies", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    found = (
+        texts.select("key", "id", "n_copies")
+        .join(classes, F.col("key") == F.col("node"), "left")
+        .join(counts, "key", "left")
+        .select(
+            "key", "id", "n_copies", label,
+            F.coalesce("links", F.when(F.col("component").isNull(), 0).otherwise(1)).alias("n_links"),
+        )
     )
+    ids = found.groupBy("label").agg(F.min("id").alias("class_id"))
+    found = found.join(ids, "label").select("key", "class_id", "n_links", "n_copies")
     return sketches.select("id", "key").join(found, "key").select(F.col("id").alias(id_col), "class_id", "n_links", "n_copies")
 
 

@@ -12,6 +12,7 @@ SCHEMA = "doc_id long, text string, key string, n int, component int"
 
 
 def plain_classes(rows):
+    """The class of each document and the links of its text to different texts."""
     grams = {}
     for doc_id, text, *_ in rows:
         words = (text or "").lower().split()
@@ -23,12 +24,16 @@ def plain_classes(rows):
             i = parent[i]
         return i
 
+    linked = {i: set() for i in grams}
     for a, b in combinations(sorted(grams), 2):
         x, y = grams[a], grams[b]
         if x == y or min(len(x), len(y)) >= 0.8 * max(len(x), len(y)) and len(x & y) >= 0.8 * len(x | y):
             first, second = sorted((root(a), root(b)))
             parent[second] = first
-    return {i: root(i) for i in grams}
+            if x != y:
+                linked[a].add(y)
+                linked[b].add(x)
+    return {i: (root(i), len(linked[i])) for i in grams}
 
 
 def text_of(draw, size):
@@ -52,15 +57,39 @@ def test_odd_texts(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     found = near_duplicates(docs)
     assert found.columns == ["doc_id", "class_id", "n_links", "n_copies"]
-    assert {r.doc_id: r.class_id for r in found.collect()} == plain_classes(rows)
+    wanted = plain_classes(rows)
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found.collect()} == wanted
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(plain_classes(rows).values())
+    assert {r.doc_id for r in kept.collect()} == {class_id for class_id, _ in wanted.values()}
+
+
+def test_classes_that_single_links_hold_together_in_large_buckets(spark, monkeypatch):
+    """Each text differs a little from the one before, so far ones share buckets but no link."""
+    monkeypatch.setattr("hrstar.llm.near_duplicates.PART_WEIGHT", 20_000)  # several parts a class
+    draw = random.Random(3)
+    words, texts = text_of(draw, 300).split(), []
+    for at in range(0, 150, 3):
+        words[at] = f"new{at}"
+        texts.append(" ".join(words))
+    for _ in range(3):
+        family = text_of(draw, 240)
+        texts += [f"{family} {text_of(draw, 50)}" for _ in range(25)]
+    rows = [(i, text, "k", 1, i) for i, text in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == plain_classes(rows)
+
+
+def test_rows_without_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text, "k", 1, 1), (5, text, "k", 1, 1), (7, f"{text} end", "k", 1, 1), (None, "alone", "k", 1, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert set(map(tuple, found)) == {(None, 5, 1, 2), (5, 5, 1, 2), (7, 5, 1, 1), (None, None, 0, 1)}
 
 
 def test_real_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(docs).collect()}
     assert found == plain_classes([(r.doc_id, r.text) for r in docs.collect()])
 
 
