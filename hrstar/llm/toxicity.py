@@ -76,14 +76,14 @@ class ToxicityModel:
         if not len(automaton):
             return 0.0, float(len(words))
         best: dict[int, float] = {}
-        excused: list[tuple[int, int]] = []
+        excused: set[int] = set()
         for end, (length, weight) in automaton.iter(f" {' '.join(words)} "):
             if weight is None:
-                excused.append((end - length, end))
+                excused.update(range(end - length, end))
             else:
                 start = end - length + 1
                 best[start] = max(weight, best.get(start, 0.0))
-        total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in excused))
+        total = sum(w for at, w in best.items() if at not in excused)
         return total, float(len(words))
 
 

@@ -22,7 +22,7 @@ def test_disguised_words_count_and_exceptions_do_not(spark, made_up):
     model = fit_toxicity_model(made_up, exceptions=("grobnik bay",))
     texts = {
         1: "what a grobnik", 2: "what a GR0BN1K", 3: "what a grоbnіk", 4: "the town of Grobnik Bay",
-        5: PLAIN[0], 6: None, 7: "", 8: "the river " * 50_000, 9: "💥" * 10,
+        5: PLAIN[0], 6: None, 7: "", 8: "the river " * 50_000, 9: "💥" * 10, 10: "grobnik bay, " * 50_000,
     }
     docs = spark.createDataFrame([(i, t, None, "x", "y") for i, t in texts.items()], SCHEMA)
     score = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
@@ -30,7 +30,7 @@ def test_disguised_words_count_and_exceptions_do_not(spark, made_up):
     assert {i for i, s in score.items() if s >= 0.5} == {1, 2, 3}
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7, 8, 9]
+    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7, 8, 9, 10]
 
 
 def test_folding():
