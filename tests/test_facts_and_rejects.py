@@ -10,6 +10,7 @@ from hrstar.operators import absences as ab
 from hrstar.operators import reports as rp
 from hrstar.operators import roster as ro
 from hrstar.operators import star
+from hrstar.operators import timesheets as ts
 
 EMPLOYEES = [(3, "Cat Dinu", "B1", None), (2, "Bob Ion", "B2", None), (1, "Ana Pop", "B1", "Coord")]
 
@@ -95,3 +96,29 @@ def test_roster_rejects(spark):
         3: "name is NULL", 4: "name over 100 bytes", 5: "location over 50 bytes", 6: "dev_id not in dev_mentors",
         7: "data_id not in data_mentors", 8: "coord_id not in coordinators"}
     assert tuple(ro.roster_counts(classified).first()) == ("roster", 8, 2, 6, 0)
+
+
+def test_timesheet_rejects_name_the_first_broken_rule(spark):
+    ten, noon = "23/12/2024 10:00 AM", "23/12/2024 12:00 PM"
+    lines = [
+        (1, 1, 1, 1, "B1", ten, noon), (2, 1, 1, 1, "B1", noon, ten), (3, 1, 1, 1, "B1", ten, "24/12/2024 12:00 PM"),
+        (4, 1, 1, 1, "B1", "21/12/2024 10:00 AM", "21/12/2024 12:00 PM"), (5, 1, 1, 2, "B1", ten, noon),
+        (6, 9, 1, 1, "B1", ten, noon), (7, 1, 9, 1, "B1", ten, noon), (8, 1, 1, 9, "B1", ten, noon),
+        (9, 1, 1, 1, "B1 floor two", ten, noon), (10, 1, 1, 1, "B1", None, noon), (11, 9, 9, 9, "B1", ten, "noon"),
+    ]
+    rows = spark.createDataFrame(
+        [("a.csv", n, e, p, t, place, "DEV", start, end, None) for n, e, p, t, place, start, end in lines],
+        "sheet_file string, line_no int, employee_id long, project_id long, task_id long, location string, "
+        "work_type string, start_text string, end_text string, created_at timestamp_ntz")
+    employees, projects, tasks = (spark.createDataFrame([(1,), (2,)], f"{key} long") for key in ("employee_id", "project_id", "task_id"))
+    pairs = spark.createDataFrame([(1, 1), (9, 1), (1, 9)], "project_id long, task_id long")
+    classified = ts.classify_timesheets(rows, employees, projects, tasks, pairs, at(12))
+    loaded = ts.loaded_lines(classified).collect()
+    assert [(r.line_no, r.created_at, r.start_date, r.week_number) for r in loaded] == [
+        (1, at(12), dt.datetime(2024, 12, 23, 10), 52)]
+    assert {r.line_no: r.reject_reason for r in ts.timesheet_rejects(classified).collect()} == {
+        2: "start after end", 3: "start and end on different dates", 4: "start on a weekend",
+        5: "project and task not an allowed pair", 6: "employee_id NULL or not in employees",
+        7: "project_id NULL or not in projects", 8: "task_id NULL or not in tasks", 9: "location over 10 bytes",
+        10: "start or end missing", 11: "start or end does not parse"}
+    assert tuple(ts.timesheet_counts(classified).first()) == ("timesheet", 11, 1, 8, 2)
