@@ -77,6 +77,19 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files: int =
     return stream.parquet(path)
 
 
+def progress_dir(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
+    """The folder for the tables and the progress of one load of ``table``.
+
+    A stream knows its files by path only and never reads one again.  So each
+    state of a table that is a single file, told by its time and length, has
+    a folder of its own, and a rewritten table is loaded from the start.
+    """
+    run = output_dir(spark, data_dir, "incremental", job)
+    path, fs = hadoop_path(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+    status = fs.getFileStatus(path)
+    return f"{run}/file-{status.getModificationTime()}-{status.getLen()}" if status.isFile() else run
+
+
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                name: str) -> None:
     """Process everything available now, batch by batch, and stop."""
@@ -105,7 +118,7 @@ def load_absences_incrementally(records: DataFrame, out_dir: str, checkpoint: st
 
 
 def absence_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = output_dir(spark, data_dir, "incremental", "absence")
+    run = progress_dir(spark, data_dir, "calendar_rows", "absence")
     load_absences_incrementally(table_stream(spark, data_dir, "calendar_rows"), run, f"{run}/_checkpoint")
     return read_result(spark, f"{run}/absence",
                        ABSENCE_TABLE)
@@ -135,7 +148,7 @@ def load_attendance_incrementally(files: DataFrame, out_dir: str, checkpoint: st
 
 
 def attendance_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = output_dir(spark, data_dir, "incremental", "attendance")
+    run = progress_dir(spark, data_dir, "meeting_reports", "attendance")
     load_attendance_incrementally(table_stream(spark, data_dir, "meeting_reports"), run,
                                   f"{run}/_checkpoint")
     return read_result(spark, f"{run}/attendance",
@@ -178,7 +191,7 @@ def timesheet_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     from hrstar.plans.context import Loaded
 
     lo = Loaded(spark, data_dir)
-    run = output_dir(spark, data_dir, "incremental", "timesheet")
+    run = progress_dir(spark, data_dir, "timesheet_rows", "timesheet")
     import_timesheets_incrementally(table_stream(spark, data_dir, "timesheet_rows"), run,
                                     f"{run}/_checkpoint", lo.employees, lo.t.projects, lo.t.tasks,
                                     lo.t.project_tasks, lo.as_of)
@@ -223,7 +236,7 @@ def employee_history_incremental(spark: SparkSession, data_dir: str) -> DataFram
     from hrstar.plans.context import Loaded
 
     lo = Loaded(spark, data_dir)
-    run = output_dir(spark, data_dir, "incremental", "history")
+    run = progress_dir(spark, data_dir, "staff_updates", "history")
     apply_updates_incrementally(table_stream(spark, data_dir, "staff_updates"), run,
                                 f"{run}/_checkpoint", lo.employees, lo.t.dev_mentors,
                                 lo.t.data_mentors, lo.t.coordinators, lo.t.staff_history)

@@ -100,6 +100,23 @@ def test_single_file_tables_stream_too(spark, small_dir, loaded):
     assert bag(inc.absence_incremental_load(spark, small_dir).collect()) == bag(loaded.absence.collect())
 
 
+@pytest.mark.parametrize("table, load", [
+    ("calendar_rows", inc.absence_incremental_load), ("meeting_reports", inc.attendance_incremental_load),
+    ("timesheet_rows", inc.timesheet_incremental_load), ("staff_updates", inc.employee_history_incremental)])
+def test_rewritten_single_file_is_loaded_again(spark, small_dir, table, load):
+    folder = tempfile.mkdtemp(prefix=f"stream-{table}-")
+    for name in os.listdir(small_dir):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(small_dir, name), os.path.join(folder, name))
+    rows = pq.read_table(os.path.join(small_dir, f"{table}.parquet"))
+    pq.write_table(rows.slice(0, rows.num_rows // 2), os.path.join(folder, f"{table}.parquet"))
+    drop = ("etl_loaded_at", "id_timesheet", "hist_id")
+    before = bag(load(spark, folder).collect(), drop)
+    pq.write_table(rows, os.path.join(folder, f"{table}.parquet"))
+    after = bag(load(spark, folder).collect(), drop)
+    assert before != after == bag(load(spark, small_dir).collect(), drop)
+
+
 def test_missing_table_is_an_error(spark):
     with pytest.raises(AnalysisException):
         inc.table_stream(spark, tempfile.mkdtemp(), "calendar_rows")
