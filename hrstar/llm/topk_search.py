@@ -26,18 +26,23 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
+        self.most = int(np.unique(ids, return_counts=True)[1].max())  # vectors of one id
         rows = len(ids)
         self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(vectors.T, self.order, axis=1)
         self.cuts = np.unique(np.linspace(0, rows, min(SEGMENTS, rows) + 1).astype(int))
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best vectors but the query's own."""
-        possible = self._possible(query, k) if len(self.ids) > 4 * k + 1 else slice(None)
+        """The ids and scores of the ``k`` best ids but the query's own, each by its best vector."""
+        rows = k * self.most  # these and one more hold k + 1 ids
+        possible = self._possible(query, rows) if len(self.ids) > 4 * rows + 1 else slice(None)
         ids, scores = self.ids[possible], self.vectors[possible] @ query
         others = ids != query_id
         ids, scores = ids[others], scores[others]
-        best = np.lexsort((ids, -scores))[:k]
+        best = np.lexsort((ids, -scores))
+        if self.most > 1:
+            best = best[np.sort(np.unique(ids[best], return_index=True)[1])]
+        best = best[:k]
         return ids[best], scores[best]
 
     def _possible(self, query: np.ndarray, k: int) -> np.ndarray | slice:
@@ -85,6 +90,10 @@ def top_k_search(
     result equals that of a full scan.  Ties go to the smaller id; a query's
     own id is no match.
 
+    Repeated rows count once, among the queries and among the vectors.  An id
+    with several different vectors scores by the best pair of them, so every
+    query id has one list, and no id is in it twice.
+
     Vectors that are NULL, empty, or hold NULL or non-finite components take
     no part, nor do NULL ids; vectors of another length than the query's
     cannot match.  Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
@@ -96,7 +105,7 @@ def top_k_search(
             F.col(id_col).cast("long").alias("vec_id"),
             F.transform(x, lambda v: F.floor(scale * v.cast("double"))).alias("vector"),
             F.size(x).alias("dims"),
-        )
+        ).distinct()
 
     index, asked = whole(vectors), whole(queries)
     index_blocks = -(-vectors.count() // INDEX_ROWS) or 1
@@ -124,6 +133,7 @@ def top_k_search(
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, FOUND_SCHEMA)
+        .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

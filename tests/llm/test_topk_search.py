@@ -42,6 +42,25 @@ def test_fewer_vectors_than_asked(spark):
     assert search(spark.createDataFrame([], SCHEMA), 2) == []
 
 
+def test_repeated_rows_and_ids(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.normal(size=6).round(1).tolist(), "x", i) for i in range(200)]
+    repeated = spark.createDataFrame(rows + rows[:60] + rows[:20], SCHEMA)
+    assert search(repeated, 10) == expected(rows, 10)
+
+    rows += [(i, draw.normal(size=6).round(1).tolist(), "x", i) for i in range(0, 200, 5)]  # other vectors of these ids
+    whole = [(i, np.floor(1024 * np.array(v, np.float32).astype(float)).astype(int)) for i, v, *_ in rows]
+    wanted = []
+    for query in range(0, 200, 10):
+        scores = {}
+        for i, vector in whole:
+            for asked in (v for q, v in whole if q == query != i):
+                scores[i] = max(int(asked @ vector), scores.get(i, -(10**18)))
+        best = sorted((-s, i) for i, s in scores.items())[:10]
+        wanted += [(query, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert search(spark.createDataFrame(rows, SCHEMA), 10) == wanted
+
+
 def test_real_vectors(spark, small_dir):
     vectors = spark.read.parquet(f"{small_dir}/embeddings.parquet")
     assert search(vectors, 10) == expected([(r.vec_id, r.embedding) for r in vectors.collect()], 10)
