@@ -46,6 +46,20 @@ def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return job_dir(spark, key, *parts)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique scratch folder name for this run."""
-    return job_dir(spark, "_scratch", f"{label}-{uuid.uuid4().hex}")
+    """A new, unique scratch folder name for this run.
+
+    All scratch folders of an application lie in one folder of its own, which
+    its file system deletes when the application ends.
+    """
+    own = job_dir(spark, "_scratch", spark.sparkContext.applicationId)
+    folder, fs = hadoop_path(spark, own)
+    fs.mkdirs(folder)
+    fs.deleteOnExit(folder)
+    return f"{own}/{label}-{uuid.uuid4().hex}"

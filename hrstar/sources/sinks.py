@@ -9,14 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from hrstar.session import scratch_dir
-
-
-def hadoop_path(spark: SparkSession, path: str):
-    """A path and the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from hrstar.session import hadoop_path, scratch_dir
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
