@@ -91,3 +91,13 @@ def _library_encoder(path: str) -> Callable[[str], np.ndarray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return lambda text: np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+@lru_cache(maxsize=2)
+def load_decoder(path: str) -> Callable[[np.ndarray], str]:
+    """A function from token ids back to their text, special tokens included; ``.json`` files only."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    return lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
