@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrstar.functions.reasons import DEFAULT_REASON, DEFAULT_REASON_RULES, classify_reason
@@ -145,11 +145,16 @@ def absence_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def load_counts(classified: DataFrame, load: str) -> DataFrame:
-    """One row: input rows and how many were loaded, failed and skipped."""
-    return classified.agg(
+def status_counts() -> list[Column]:
+    """Aggregates over classified rows: how many there are, and what became of them."""
+    return [
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.col("status").isNull()).alias("loaded"),
         F.count_if(F.col("status") == "failed").alias("failed"),
         F.count_if(F.col("status") == "skipped").alias("skipped"),
-    ).select(F.lit(load).alias("load"), "input_rows", "loaded", "failed", "skipped")
+    ]
+
+
+def load_counts(classified: DataFrame, load: str) -> DataFrame:
+    """One row: input rows and how many were loaded, failed and skipped."""
+    return classified.agg(*status_counts()).select(F.lit(load).alias("load"), "*")

@@ -10,28 +10,42 @@ from hrstar.operators import reports as rp
 from hrstar.operators import star
 from hrstar.plans.context import Loaded
 from hrstar.session import output_dir
-from hrstar.sources.sinks import full_refresh, remove_own_folder, stage, write_clean_csv
+from hrstar.sources.csv_files import write_clean_csv
+from hrstar.sources.sinks import full_refresh, remove_own_folder, stage
+from hrstar.sources.workbooks import workbook_rows
 
 
-def _write_clean(spark: SparkSession, data_dir: str, files: DataFrame, name: str) -> DataFrame:
-    """The clean rows of parsed reports, also written as one CSV output per report."""
-    clean, _ = stage(at.clean_meeting_reports(files), spark, name)
-    outputs = {"folder": at.report_folder(F.col("path")), "output": at.clean_output_name(F.col("path"))}
-    write_clean_csv(clean, output_dir(spark, data_dir, "clean", name), outputs)
-    return clean
+def write_clean_reports(spark: SparkSession, data_dir: str, files: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The clean rows of parsed reports, and the folder of their CSV outputs.
 
+    Each valid report has one output, ``Processed_<stem>``, kept apart by the
+    report's folder and format, even if no participant is left in it.  The
+    failed reports are listed beside the outputs.
+    """
+    files, _ = stage(files, spark, f"parsed-{name}")
+    target = output_dir(spark, data_dir, "clean", name)
+    full_refresh(at.meeting_report_failures(files), target + "_failed", spark)
+    path = F.col("path")
+    outputs = {"folder": at.report_folder(path), "format": F.regexp_extract(path, r"[^.]*$", 0),
+               "output": at.clean_output_name(path)}
+    valid = files.where(F.col("failure").isNull()).select(*[v.alias(k) for k, v in outputs.items()])
+    clean = at.clean_meeting_reports(files)
+    return clean, write_clean_csv(clean, target, outputs, valid)
 
-def clean_meeting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Participant rows of every valid ``.csv`` report, organizers dropped.
 
-    Writes one output per report, ``Processed_<stem>`` in its input folder's name.
-    """
-    return _write_clean(spark, data_dir, Loaded(spark, data_dir).meeting_files, "meeting-reports")
+def clean_meeting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participant rows of every valid ``.csv`` report, organizers dropped, also written as clean outputs."""
+    return write_clean_reports(spark, data_dir, Loaded(spark, data_dir).meeting_files, "meeting-reports")[0]
 
 
 def clean_meeting_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for reports delivered as workbooks."""
-    return _write_clean(spark, data_dir, Loaded(spark, data_dir).meeting_workbooks, "meeting-workbooks")
+    return write_clean_reports(spark, data_dir, Loaded(spark, data_dir).meeting_workbooks, "meeting-workbooks")[0]
+
+
+def read_meeting_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every participant row of the meeting workbooks as text, with its place in its sheet."""
+    return workbook_rows(Loaded(spark, data_dir).t.meeting_workbooks)
 
 
 def meeting_report_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +56,8 @@ def meeting_workbook_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return at.meeting_report_failures(Loaded(spark, data_dir).meeting_workbooks)
 
 
-def _load(spark: SparkSession, classified: DataFrame, target: str) -> dict:
+def write_attendance_load(spark: SparkSession, classified: DataFrame, target: str) -> dict:
+    """Write what a load accepts as the new attendance table, and the rejected rows and counts beside it."""
     staged, path = stage(classified, spark, "attendance-load")
     out = {
         "attendance": full_refresh(at.loaded_attendance(staged), target, spark),
@@ -56,7 +71,7 @@ def _load(spark: SparkSession, classified: DataFrame, target: str) -> dict:
 def run_attendance_load(spark: SparkSession, data_dir: str, target: str | None = None) -> dict:
     """Full refresh of the attendance staging table, rejects kept apart, counts."""
     target = target or output_dir(spark, data_dir, "tables", "attendance")
-    return _load(spark, Loaded(spark, data_dir).attendance_classified, target)
+    return write_attendance_load(spark, Loaded(spark, data_dir).attendance_classified, target)
 
 
 def load_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +85,9 @@ def load_all_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected rows and the counts.
     """
     lo = Loaded(spark, data_dir)
+    clean, _ = write_clean_reports(spark, data_dir, lo.meeting_files.unionByName(lo.meeting_workbooks), "all-meetings")
     target = output_dir(spark, data_dir, "tables", "all_attendance")
-    files, path = stage(lo.meeting_files.unionByName(lo.meeting_workbooks), spark, "meeting-files")
-    full_refresh(at.meeting_report_failures(files), target + "_failed_files", spark)
-    clean = _write_clean(spark, data_dir, files, "all-meetings")
-    loaded = _load(spark, at.classify_attendance_load(clean, lo.as_of), target)["attendance"]
-    remove_own_folder(spark, path)
-    return loaded
+    return write_attendance_load(spark, at.classify_attendance_load(clean, lo.as_of), target)["attendance"]
 
 
 def dim_session(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hrstar.operators import reports as rp
 from hrstar.operators import star
 from hrstar.operators import timesheets as ts
+from hrstar.operators.keys import assign_keys
 from hrstar.plans.context import Loaded
 from hrstar.session import output_dir
 from hrstar.sources.sinks import full_refresh, remove_own_folder, stage
 
 
-def run_timesheet_import(spark: SparkSession, data_dir: str, target: str | None = None) -> dict:
-    """Full refresh of the timesheet table: classify once, number loaded lines."""
-    target = target or output_dir(spark, data_dir, "tables", "timesheet")
-    staged, path = stage(Loaded(spark, data_dir).timesheet_classified, spark, "timesheet-import")
+def write_timesheet_import(lo: Loaded, target: str) -> dict:
+    """Write the timesheet table anew, its accepted lines numbered, and the rejected lines and counts beside it."""
+    spark = lo.spark
+    staged, path = stage(lo.timesheet_classified, spark, "timesheet-import")
     out = {
         "timesheet": full_refresh(ts.number_timesheets(ts.loaded_lines(staged)), target, spark),
         "rejects": full_refresh(ts.timesheet_rejects(staged), target + "_rejects", spark),
@@ -25,6 +29,49 @@ def run_timesheet_import(spark: SparkSession, data_dir: str, target: str | None
     return out
 
 
+def run_timesheet_import(spark: SparkSession, data_dir: str, target: str | None = None) -> dict:
+    """Full refresh of the timesheet table: classify once, number loaded lines."""
+    return write_timesheet_import(Loaded(spark, data_dir), target or output_dir(spark, data_dir, "tables", "timesheet"))
+
+
+def add_timesheets(lo: Loaded, table: str) -> dict:
+    """Add the delivered lines to a timesheet table that other loads have filled.
+
+    A line whose file and number the table holds already, or that comes again
+    in the delivery, is rejected; rows that are there keep their ids, and new
+    ones continue after the greatest.  Each load adds a folder of its own, so
+    the rows before are not written again, and a load that is repeated, or
+    that broke off and is started again, adds what is missing and no more.
+
+    Returns the ``added`` rows, the ``rejects`` with their reasons and the ``counts``.
+    """
+    spark = lo.spark
+    there = spark.read.parquet(table)
+    classified, _ = stage(lo.timesheet_classified, spark, "timesheet-delivery")
+    lines = ts.lines_by_source(ts.loaded_lines(classified))
+    keys = there.select("sheet_file", "line_no").distinct().withColumn("_there", F.lit(True))
+    lines, _ = stage(
+        lines.join(keys, ["sheet_file", "line_no"], "left")
+        .withColumn("repeats", F.col("rejected_rows") + F.when(F.col("_there"), 1).otherwise(0)),
+        spark, "timesheet-new")
+    start = there.select(F.coalesce(F.max("id_timesheet"), F.lit(0)) + 1).scalar()
+    new = assign_keys(lines.where("_there IS NULL"), ["sheet_file", "line_no"], "id_timesheet", start)
+    path = f"{table}/load={time.time_ns()}"
+    new.select("sheet_file", "line_no", *ts.TIMESHEET_COLUMNS).write.parquet(path)
+
+    rejects = ts.timesheet_rejects(classified).select("sheet_file", "line_no", "status", "reject_reason")
+    repeated = ts.repeated_lines(lines.drop("rejected_rows").withColumnRenamed("repeats", "rejected_rows"))
+    rejects = rejects.unionByName(repeated.withColumn("status", F.lit("failed")).drop("repeat_no"))
+    again = F.coalesce(lines.agg(F.sum("repeats")).scalar(), F.lit(0))
+    counts = ts.timesheet_counts(classified).withColumns(
+        {"loaded": F.col("loaded") - again, "failed": F.col("failed") + again})
+    return {
+        "added": spark.read.parquet(path),
+        "rejects": full_refresh(rejects, table + "_rejects", spark),
+        "counts": full_refresh(counts, table + "_counts", spark),
+    }
+
+
 def import_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_timesheet_import(spark, data_dir)["timesheet"]
 

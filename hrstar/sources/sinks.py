@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hrstar.session import hadoop_path, scratch_dir
 
@@ -30,7 +30,8 @@ def stage(df: DataFrame, spark: SparkSession, label: str) -> tuple[DataFrame, st
     return spark.read.parquet(path), path
 
 
-def _new_version(target: str) -> str:
+def new_version(target: str) -> str:
+    """The folder of the next version of the table at ``target``."""
     return f"{target}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -42,7 +43,7 @@ def full_refresh(df: DataFrame, target: str, spark: SparkSession) -> DataFrame:
     failed run changes nothing.  A rerun gives the same rows.  Old versions
     are left for the table's owner to clear.  Returns the new version.
     """
-    path = _new_version(target)
+    path = new_version(target)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -56,23 +57,6 @@ def latest_version(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(max(done)) if done else None
 
 
-def write_clean_csv(df: DataFrame, target: str, outputs: dict[str, Column]) -> str:
-    """UTF-8 CSV with a header, one output folder for each value of ``outputs``.
-
-    The files hold every column of ``df``, untrimmed (Spark's CSV writer trims
-    by default).  Like a table, each run writes a new version, which takes the
-    place of the one before.  Returns the version's folder.
-    """
-    path = _new_version(target)
-    (df.withColumns(outputs).write.partitionBy(*outputs)
-     .option("header", True)
-     .option("encoding", "UTF-8")
-     .option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
-    return path
-
-
 def run_together(jobs: dict[str, Callable[[], object]], max_parallel: int = 4) -> dict[str, object]:
     """Run independent writes as concurrent Spark jobs and return their results by name.
 

@@ -1,35 +1,26 @@
 """Meeting reports delivered as workbooks (``.xlsx``) instead of UTF-16 text.
 
-A workbook is a zip of XML parts.  One Python step per file (inside
-``mapInPandas``, so Spark spreads the files over its tasks) turns each sheet
-into rows of cell texts; everything after that is Spark:
-
-* the sheet is the first whose name contains ``Participant``, else the
-  first sheet;
-* the header is the first row of that sheet whose first cell is ``Name``;
-* the data runs from the row after the header to the row before the first
-  row holding the activities marker, or to the end of the sheet;
-* fully blank rows are dropped, and the participant columns are taken by
-  header name, a missing column giving NULL.
-
-All three choices are window aggregates partitioned by file, so the rows of
-one file are read in one task, next to each other, after a single shuffle.
+A workbook is a zip of XML parts.  The task that scans a file reads it once:
+
+* the sheet is the first whose name contains ``Participant``, else the first;
+* it ends before the first row whose first cell holds the activities marker;
+* the header is the first row before that end whose first cell is ``Name``;
+* the rows below it, wholly empty ones excepted, are the participants.
 """
 
 from __future__ import annotations
 
 import io
 import re
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hrstar.sources.participants import parse_participants
+from hrstar.sources.participants import REPORT_COLUMNS, parse_participants
 
 # Participant sheets are picked by this part of the sheet name.
 PARTICIPANT_SHEET = "Participant"
@@ -37,30 +28,12 @@ PARTICIPANT_SHEET = "Participant"
 HEADER_FIRST_CELL = "Name"
 # The row that ends the participants section contains this text.
 END_MARKER = "3. In-Meeting Activities"
-# Participant columns, by header name, and their output names.
-PARTICIPANT_FIELDS = (
-    ("Name", "name"),
-    ("First Join", "first_join_text"),
-    ("Last Leave", "last_leave_text"),
-    ("In-Meeting Duration", "in_meeting_duration"),
-    ("Email", "email"),
-    ("Participant ID (UPN)", "participant_id"),
-    ("Role", "role"),
-)
-
-SHEET_ROW_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("sheet_no", T.IntegerType()),
-    T.StructField("sheet_name", T.StringType()),
-    T.StructField("row_no", T.IntegerType()),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-    T.StructField("failure", T.StringType()),
-])
-
-
-def _sheet_row_helpers():
+
+
+def _workbook_readers():
     """Build the per-file parser in a closure, so Spark ships it to the
     Python workers by value and they need not import this package."""
+    sheet_part, first_cell, end_marker = PARTICIPANT_SHEET, HEADER_FIRST_CELL, END_MARKER
     main_ns = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
     rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
     pkg_ns = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -79,7 +52,7 @@ def _sheet_row_helpers():
         return "".join(t.text or "" for t in node.iter(f"{main_ns}t"))
 
     def sheet_rows(raw):
-        """``(sheet_no, sheet_name, row_no, cells)`` of every row of every sheet.
+        """The name of every sheet in workbook order, with its rows as ``(row_no, cells)``.
 
         Raises on anything that is not a readable workbook.
         """
@@ -97,10 +70,12 @@ def _sheet_row_helpers():
                     rels[r.get("Id")] = target
             book = ET.fromstring(z.read("xl/workbook.xml"))
             out = []
-            for sheet_no, sheet in enumerate(book.iter(f"{main_ns}sheet")):
+            for sheet in book.iter(f"{main_ns}sheet"):
                 part = rels.get(sheet.get(f"{rel_ns}id"))
                 if part is None or part not in names:
                     continue
+                rows = []
+                out.append((sheet.get("name") or "", rows))
                 data = ET.fromstring(z.read(part))
                 for row_pos, row in enumerate(data.iter(f"{main_ns}row")):
                     row_no = int(row.get("r") or row_pos + 1)
@@ -118,60 +93,54 @@ def _sheet_row_helpers():
                             value = v.text if v is not None else None
                         cells[idx] = value
                     width = max(cells) + 1 if cells else 0
-                    out.append((sheet_no, sheet.get("name"), row_no,
-                                [cells.get(i) for i in range(width)]))
+                    rows.append((row_no, [cells.get(i) for i in range(width)]))
             return out
 
-    def explode_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for path, raw in zip(batch["path"], batch["content"]):
-                try:
-                    parsed = sheet_rows(raw)
-                except Exception:
-                    rows.append((path, None, None, None, None, "bad_workbook"))
-                    continue
-                if not parsed:
-                    rows.append((path, None, None, None, None, "no_sheets"))
-                rows.extend((path, *r, None) for r in parsed)
-            yield pd.DataFrame(rows, columns=[f.name for f in SHEET_ROW_SCHEMA.fields])
+    def participant_rows(raw):
+        """The sheet's name, its header, its participants as ``(row_no, cells)``, and any failure."""
+        try:
+            sheets = sheet_rows(raw)
+        except Exception:  # whatever is wrong with a damaged file, it is no workbook
+            return None, [], [], "bad_workbook"
+        name, rows = next((s for s in sheets if sheet_part in s[0]), sheets[0] if sheets else (None, []))
+        end = next((i for i, (_, c) in enumerate(rows) if c and end_marker in (c[0] or "")), len(rows))
+        start = next((i for i in range(end) if rows[i][1] and rows[i][1][0] == first_cell), None)
+        if start is None:
+            return name, [], [], "no_header"
+        found = [(no, c) for no, c in rows[start + 1:end] if any((v or "").strip() for v in c)]
+        return name, rows[start][1], found, None
 
-    return sheet_rows, explode_workbooks
+    return sheet_rows, participant_rows
 
 
-sheet_rows, _explode_workbooks = _sheet_row_helpers()
+sheet_rows, _participant_rows = _workbook_readers()
 
 
-def workbook_sheet_rows(files: DataFrame, extension: str = ".xlsx") -> DataFrame:
-    """Every row of every sheet of the workbook files among ``path, content`` rows.
+def workbook_rows(files: DataFrame, extension: str = ".xlsx") -> DataFrame:
+    """Participant rows of the workbooks among ``path, content`` rows, as text and unchanged.
 
-    A file that is not a readable workbook gives one row with ``failure``
-    set and no cells.
+    Columns: ``path``, ``sheet``, ``row_no`` (from 1, empty rows counting) and the
+    participant columns by header name; a missing column or an empty cell is
+    NULL.  Files that are no workbook or have no header give no rows.
     """
-    return (files.where(F.lower(F.col("path")).endswith(extension))
-            .select("path", "content")
-            .mapInPandas(_explode_workbooks, SHEET_ROW_SCHEMA))
+    read, titles = _participant_rows, REPORT_COLUMNS
+    columns = ["path", "sheet", "row_no", *(name for _, name in titles)]
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int32() if name == "row_no" else pa.string() for name in columns]
+        for batch in batches:
+            found = []
+            for path, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sheet, header, rows, _ = read(raw.as_py())
+                places = [header.index(title) if title in header else None for title, _ in titles]
+                for row_no, cells in rows:
+                    values = (cells[at] or None if at is not None and at < len(cells) else None for at in places)
+                    found.append((path, sheet, row_no, *values))
+            data = zip(*found) if found else [()] * len(columns)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(data, kinds)], columns)
 
-def _workbook_cutter():
-    read_sheets, sheet_part = sheet_rows, PARTICIPANT_SHEET
-    first_cell, end_marker = HEADER_FIRST_CELL, END_MARKER
-
-    def workbook_rows(raw):
-        """Header and data rows of a workbook's participants, and any failure."""
-        try:
-            rows = read_sheets(raw)
-        except Exception:  # whatever is wrong with a damaged file, it is no workbook
-            return [], "bad_workbook"
-        chosen = next((no for no, name, *_ in rows if sheet_part in (name or "")), rows[0][0] if rows else None)
-        cells = [c for no, _, _, c in rows if no == chosen]
-        end = next((i for i, c in enumerate(cells) if c and end_marker in (c[0] or "")), len(cells))
-        start = next((i for i in range(end) if cells[i] and cells[i][0] == first_cell), None)
-        if start is None:
-            return [], "no_header"
-        return [cells[start], *(c for c in cells[start + 1:end] if any((v or "").strip() for v in c))], None
-
-    return workbook_rows
+    schema = ", ".join(f"{name} {'int' if name == 'row_no' else 'string'}" for name in columns)
+    return files.where(F.col("path").endswith(extension)).select("path", "content").mapInArrow(parse, schema)
 
 
 def parse_meeting_workbooks(files: DataFrame, extension: str = ".xlsx") -> DataFrame:
@@ -181,44 +150,10 @@ def parse_meeting_workbooks(files: DataFrame, extension: str = ".xlsx") -> DataF
     ``bad_time`` that holds, NULL for a valid file.  The rows have the form of
     parsed text reports and are cleaned alike; a time may be empty.
     """
-    return parse_participants(files, extension, _workbook_cutter(), empty_times=True)
-
-
-def workbook_failures(sheet_rows_df: DataFrame) -> DataFrame:
-    """Workbook files rejected as a whole, with the kind of failure."""
-    return sheet_rows_df.where(F.col("failure").isNotNull()).select("path", "failure")
+    read = _participant_rows
 
+    def cells(raw):
+        _, header, rows, failure = read(raw)
+        return [header, *(c for _, c in rows)], failure
 
-def read_meeting_workbooks(files: DataFrame, extension: str = ".xlsx") -> DataFrame:
-    """Participant rows of the workbook reports among ``path, content`` rows.
-
-    Output: ``path, sheet_name, row_no`` and the participant columns as text
-    (``name, first_join_text, last_leave_text, in_meeting_duration, email,
-    participant_id, role``), blanks read as NULL.  Files with no header row
-    give no rows.
-    """
-    rows = workbook_sheet_rows(files, extension).where(F.col("failure").isNull()).drop("failure")
-    by_file = Window.partitionBy("path")
-    chosen = F.coalesce(
-        F.min(F.when(F.col("sheet_name").contains(PARTICIPANT_SHEET), F.col("sheet_no"))).over(by_file),
-        F.min("sheet_no").over(by_file))
-    sheet = rows.withColumn("_sheet", chosen).where(F.col("sheet_no") == F.col("_sheet"))
-    is_header = F.get(F.col("cells"), 0) == F.lit(HEADER_FIRST_CELL)
-    sheet = sheet.withColumn("_hdr", F.min(F.when(is_header, F.col("row_no"))).over(by_file))
-    marks_end = F.exists("cells", lambda c: F.coalesce(c.contains(END_MARKER), F.lit(False)))
-    after_header = F.col("row_no") > F.col("_hdr")
-    sheet = sheet.select(
-        "*",
-        F.min(F.when(after_header & marks_end, F.col("row_no"))).over(by_file).alias("_end"),
-        F.first(F.when(F.col("row_no") == F.col("_hdr"), F.col("cells")), ignorenulls=True)
-        .over(by_file).alias("_header"))
-    blank = ~F.exists("cells", lambda c: F.coalesce(F.trim(c) != F.lit(""), F.lit(False)))
-    data = sheet.where(after_header & (F.col("_end").isNull() | (F.col("row_no") < F.col("_end")))
-                       & ~blank)
-
-    def field(header_name):
-        idx = F.array_position(F.col("_header"), F.lit(header_name)).cast("int")
-        return F.nullif(F.get(F.col("cells"), idx - 1), F.lit(""))
-
-    return data.select("path", "sheet_name", "row_no",
-                       *[field(h).alias(n) for h, n in PARTICIPANT_FIELDS])
+    return parse_participants(files, extension, cells, empty_times=True)

@@ -75,23 +75,26 @@ FILES = [
 
 
 def test_sheet_rows_python():
-    rows = wb.sheet_rows(FILES[1][1])
-    assert rows[0] == (0, "Sheet1", 1, ["Meeting title", "ETL 2"])
-    assert rows[-1] == (1, "Sheet2", 2, BOB[:6] if BOB[6] is None else BOB)
+    (first, rows), (second, more) = wb.sheet_rows(FILES[1][1])
+    assert (first, rows[0]) == ("Sheet1", (1, ["Meeting title", "ETL 2"]))
+    assert (second, more[-1]) == ("Sheet2", (2, BOB[:6]))
 
 
-def test_read_meeting_workbooks(spark):
+def test_workbook_rows(spark):
     df = spark.createDataFrame(FILES, "path string, content binary")
-    got = sorted((r["path"], r["sheet_name"], r["row_no"], r["name"], r["first_join_text"], r["role"],
-                  r["email"]) for r in wb.read_meeting_workbooks(df).collect())
+    got = sorted((r["path"], r["sheet"], r["row_no"], r["name"], r["first_join"], r["role"],
+                  r["email"]) for r in wb.workbook_rows(df).collect())
     assert got == [
         ("/in/ETL_Session1.xlsx", "Participants", 4, "Ana Pop", ANA[1], "Attendee", ANA[4]),
         ("/in/ETL_Session1.xlsx", "Participants", 5, "Bob Ion", BOB[1], None, BOB[4]),
         ("/in/ETL_Session2.xlsx", "Sheet1", 3, "Ana Pop", ANA[1], "Attendee", ANA[4]),
         ("/in/ETL_Session3.xlsx", "Participant list", 2, "Cid", "4/21/25, 9:00:00 AM", None, "c@x.example"),
     ]
-    failures = {r["path"]: r["failure"] for r in wb.workbook_failures(wb.workbook_sheet_rows(df)).collect()}
-    assert failures == {"/in/ETL_Session5.xlsx": "bad_workbook"}
+
+
+def test_an_empty_participants_sheet_is_still_the_one_to_read(spark):
+    files = [("/in/a.xlsx", xlsx([("Sheet1", [HEADER, ANA]), ("Participants", [])]))]
+    assert wb.workbook_rows(spark.createDataFrame(files, "path string, content binary")).count() == 0
 
 
 def test_clean_meeting_workbooks(spark):
