@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hrstar.functions.text import too_wide
 from hrstar.functions.times import wall_clock
 from hrstar.operators.lookups import flag_exists
 
@@ -53,6 +54,24 @@ def ignored_updates(classified: DataFrame) -> DataFrame:
         "seq", "employee_id", "changed_at", "reason")
 
 
+def classify_history(history: DataFrame, dev_mentors: DataFrame, data_mentors: DataFrame,
+                     coordinators: DataFrame) -> DataFrame:
+    """Recorded versions with the column whose table rule they break first (``broken_rule``, NULL if none)."""
+    df = history.select(*HISTORY_COLUMNS)
+    df = flag_exists(df, ["dev_id"], dev_mentors, ["dev_id"], "_dev_ok")
+    df = flag_exists(df, ["data_id"], data_mentors, ["data_id"], "_data_ok")
+    df = flag_exists(df, ["coord_id"], coordinators, ["coord_id"], "_coord_ok")
+    rule = (
+        F.when(too_wide("name", 100), F.lit("name"))
+        .when(too_wide("location", 50), F.lit("location"))
+        .when(~F.col("current_flag").isin("Y", "N"), F.lit("current_flag"))
+        .when(F.col("dev_id").isNotNull() & ~F.col("_dev_ok"), F.lit("dev_id"))
+        .when(F.col("data_id").isNotNull() & ~F.col("_data_ok"), F.lit("data_id"))
+        .when(F.col("coord_id").isNotNull() & ~F.col("_coord_ok"), F.lit("coord_id"))
+    )
+    return df.select(*HISTORY_COLUMNS, rule.alias("broken_rule"))
+
+
 def _differs(new: Column, old: Column) -> Column:
     """Plain inequality: a change to or from NULL is not seen."""
     return F.coalesce(new != old, F.lit(False))

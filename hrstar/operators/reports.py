@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hrstar.functions.names import loose_name_key
 from hrstar.functions.text import name_key
 from hrstar.functions.times import clock_seconds, round_half_away_div, seconds_between
 from hrstar.operators.star import attendance_session_keys, employee_keys
@@ -169,6 +170,17 @@ def unmatched_names(rows: DataFrame, employees: DataFrame, count_name: str) -> D
     return per_key.join(known, "name_key", "left_anti")
 
 
+def suggest_name_matches(unmatched: DataFrame, employees: DataFrame) -> DataFrame:
+    """Employees whose names differ from an unmatched one only in accents, hyphens or spacing.
+
+    ``unmatched`` has ``feed``, ``name_key`` and ``unmatched_rows``.  Names of
+    which nothing is left match no one.
+    """
+    loose = unmatched.withColumn("_loose", loose_name_key("name_key")).where("_loose != ''")
+    known = employees.select("employee_id", F.col("name").alias("employee_name"), loose_name_key("name").alias("_loose"))
+    return loose.join(known, "_loose").select("feed", "name_key", "unmatched_rows", "employee_id", "employee_name")
+
+
 # ---------------------------------------------------------------- attendance
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hrstar.operators import history as hi
+from hrstar.operators import presence
 from hrstar.plans.context import Loaded
 from hrstar.session import output_dir
 from hrstar.sources.sinks import full_refresh, remove_own_folder, stage
@@ -82,3 +84,27 @@ def history_open_version_conflicts(spark: SparkSession, data_dir: str) -> DataFr
     before = hi.open_version_conflicts(lo.t.staff_history, "before")
     after = hi.open_version_conflicts(history_after_updates(spark, data_dir), "after")
     return before.unionByName(after)
+
+
+def import_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the recorded history under its table's rules; every version with the first rule that it breaks.
+
+    Accepted versions, with the ids they came with, become the history table;
+    rejected ones and the counts are kept beside it.
+    """
+    t, target = Loaded(spark, data_dir).t, output_dir(spark, data_dir, "tables", "recorded_history")
+    checked = hi.classify_history(t.staff_history, t.dev_mentors, t.data_mentors, t.coordinators)
+    checked, _ = stage(checked, spark, "recorded-history")
+    full_refresh(checked.where("broken_rule IS NULL").drop("broken_rule"), target, spark)
+    full_refresh(checked.where("broken_rule IS NOT NULL"), target + "_rejects", spark)
+    counts = checked.agg(F.count(F.lit(1)).alias("input_rows"), F.count_if(F.col("broken_rule").isNull()).alias("loaded"),
+                         F.count_if(F.col("broken_rule").isNotNull()).alias("failed"))
+    full_refresh(counts, target + "_counts", spark)
+    return checked
+
+
+def hours_by_coordinator_when_worked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours worked per month, credited to the coordinator each employee had at the time."""
+    lo = Loaded(spark, data_dir)
+    applied = hi.applied_updates(_classified(lo))
+    return presence.hours_by_coordinator(lo.timesheet_unnumbered, lo.employees, applied, lo.t.coordinators)

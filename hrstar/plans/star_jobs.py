@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hrstar.operators import absences as ab
 from hrstar.operators import attendance as at
+from hrstar.operators import presence
 from hrstar.operators import reports as rp
 from hrstar.operators import roster as ro
 from hrstar.operators import star
@@ -131,3 +132,37 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(ts.timesheet_counts(lo.timesheet_classified))
         .unionByName(ro.roster_counts(lo.roster_classified))
     )
+
+
+def work_during_absence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timesheet rows that claim work while the calendar has the employee absent."""
+    lo = Loaded(spark, data_dir)
+    return presence.work_during_absence(ts.number_timesheets(lo.timesheet_unnumbered), lo.fact_absence)
+
+
+def missed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that participating employees missed, and whether an absence excuses it."""
+    lo = Loaded(spark, data_dir)
+    attendance, _ = stage(lo.attendance, spark, "attendance")
+    sessions, _ = stage(star.dim_session(attendance), spark, "sessions")
+    return presence.missed_sessions(attendance, lo.dim_employee, sessions, lo.fact_absence)
+
+
+def missing_timesheet_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of weeks for which an employee has no loaded timesheet row."""
+    lo = Loaded(spark, data_dir)
+    return presence.missing_timesheet_weeks(lo.timesheet_unnumbered, lo.employees)
+
+
+def daily_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many employees of each location worked, were absent, or left no record, by weekday."""
+    lo = Loaded(spark, data_dir)
+    return presence.daily_staffing(lo.timesheet_unnumbered, lo.fact_absence, lo.employees)
+
+
+def suggest_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whom the unmatched names of absences and attendance may mean."""
+    lo = Loaded(spark, data_dir)
+    feeds = [rp.unmatched_names(rows, lo.employees, "unmatched_rows").select(F.lit(feed).alias("feed"), "*")
+             for feed, rows in (("absence", lo.absence), ("attendance", lo.attendance))]
+    return rp.suggest_name_matches(feeds[0].unionByName(feeds[1]), lo.employees)
