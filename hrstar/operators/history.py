@@ -114,17 +114,22 @@ def employee_changes(detected: DataFrame) -> DataFrame:
     return detected.select("seq", "employee_id", "changed_at", "is_change")
 
 
-def apply_scd2(history: DataFrame, detected: DataFrame) -> DataFrame:
+def largest_hist_id(history: DataFrame) -> Column:
+    return history.select(F.coalesce(F.max("hist_id"), F.lit(0)).alias("m")).scalar()
+
+
+def apply_scd2(history: DataFrame, detected: DataFrame, top: Column | None = None) -> DataFrame:
     """All history rows after applying the detected changes.
 
     The first change of an employee closes every open version (flag ``N``,
     end at the change time); each change opens a version that the next
     change closes, and the last stays open.  New rows take ``hist_id`` =
     largest existing id + ``seq``: unused, unique and the same on a rerun.
+    ``top`` is that largest id where ``history`` is a part of the table.
     """
     changes = detected.where(F.col("is_change"))
     order = Window.partitionBy("employee_id").orderBy("changed_at", "seq")
-    top = history.select(F.coalesce(F.max("hist_id"), F.lit(0)).alias("m")).scalar()
+    top = largest_hist_id(history) if top is None else top
     next_seq = F.lead("seq").over(order)
     new_versions = changes.select(
         (top + F.col("seq")).cast("long").alias("hist_id"),

@@ -22,8 +22,7 @@ from hrstar.operators import absences as ab
 from hrstar.operators import attendance as at
 from hrstar.operators import history as hi
 from hrstar.operators import timesheets as ts
-from hrstar.session import output_dir
-from hrstar.sources.sinks import full_refresh, hadoop_path, latest_version
+from hrstar.session import hadoop_path, output_dir
 
 # Columns of the loaded tables, stated because a table is still empty while no batch has loaded a row.
 ABSENCE_TABLE = (
@@ -51,11 +50,11 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isFile()
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's partition of the table at ``path``."""
+def write_batch(df: DataFrame, path: str, batch_id: int, *folders: str) -> None:
+    """Replace this batch's partition of the table at ``path``, which may be cut further into ``folders``."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy("batch_id", *folders).parquet(path))
 
 
 def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -201,35 +200,75 @@ def timesheet_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- history
 
 
+# Updates are kept in this many folders by employee, of which a batch reads those it needs.
+EMPLOYEE_FOLDERS = 64
+
+
 def history_stream_handler(out_dir: str, employees: DataFrame, dev_mentors: DataFrame,
                            data_mentors: DataFrame, coordinators: DataFrame,
                            history: DataFrame) -> Callable[[DataFrame, int], None]:
-    """Log each batch of updates, then rebuild the history from all logged updates.
+    """Keep each batch of updates, then rebuild the history of the employees in it.
 
-    Rebuilding from the starting history and the whole log places a late
-    update in ``(changed_at, seq)`` order, reopening or splitting versions
-    written by earlier batches.
+    An employee's versions follow from the starting history and all updates
+    seen, so a late update is placed in ``(changed_at, seq)`` order and
+    reopens or splits versions written before.  Other employees are left as
+    they are: each batch writes its own employees only, and the newest batch
+    that has an employee counts.
     """
+    folder = F.pmod(F.xxhash64("employee_id"), F.lit(EMPLOYEE_FOLDERS)).cast("int").alias("folder")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         classified = hi.classify_updates(batch, employees, dev_mentors, data_mentors, coordinators)
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         new = hi.applied_updates(classified)
-        write_batch(new, f"{out_dir}/applied_updates", batch_id)
+        seen = f"{out_dir}/applied_updates"
+        write_batch(new.select("*", folder), seen, batch_id, "folder")
         write_batch(hi.ignored_updates(classified), f"{out_dir}/ignored_updates", batch_id)
-        applied = spark.read.schema(new.schema).parquet(f"{out_dir}/applied_updates").drop("batch_id")
-        detected = hi.detect_employee_changes(employees, applied)
-        full_refresh(hi.apply_scd2(history, detected), f"{out_dir}/employee_history", spark)
-        full_refresh(hi.current_employees(employees, applied), f"{out_dir}/employees", spark)
+        touched = new.select("employee_id").distinct()
+        folders = [r[0] for r in touched.select(folder).distinct().collect()]
+        classified.unpersist()
+        if not folders:
+            return
+        touched = (
+            spark.read.schema(f"employee_id {dict(new.dtypes)['employee_id']}, batch_id long, folder int").parquet(seen)
+            .where(F.col("batch_id") == batch_id).select("employee_id").distinct()
+        )
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, "employee_id", "left_semi")
+
+        kept = spark.read.schema(new.select("*", F.lit(0).alias("folder"), F.lit(0).cast("long").alias("batch_id")).schema)
+        updates = of_touched(kept.parquet(seen).where(F.col("folder").isin(folders))).drop("folder", "batch_id")
+        before = of_touched(employees)
+        versions = hi.apply_scd2(
+            of_touched(history), hi.detect_employee_changes(before, updates), hi.largest_hist_id(history))
+        write_batch(versions, f"{out_dir}/employee_history", batch_id)
+        write_batch(hi.current_employees(before, updates), f"{out_dir}/employees", batch_id)
     return handle
 
 
+def newest_by_employee(spark: SparkSession, path: str, start: DataFrame) -> DataFrame:
+    """The rows of ``start`` with those of each changed employee as the last batch with that employee wrote them."""
+    if not _exists(spark, path):
+        return start
+    rows = spark.read.schema(start.withColumn("batch_id", F.lit(0).cast("long")).schema).parquet(path)
+    newest = rows.groupBy("employee_id").agg(F.max("batch_id").alias("batch_id"))
+    return (
+        rows.join(newest, ["employee_id", "batch_id"], "left_semi").select(*start.columns)
+        .unionByName(start.join(newest, "employee_id", "left_anti"))
+    )
+
+
 def apply_updates_incrementally(updates: DataFrame, out_dir: str, checkpoint: str,
                                 employees: DataFrame, dev_mentors: DataFrame,
                                 data_mentors: DataFrame, coordinators: DataFrame,
-                                history: DataFrame) -> None:
+                                history: DataFrame) -> DataFrame:
+    """Apply streamed updates and return the whole history after them."""
     handler = history_stream_handler(out_dir, employees, dev_mentors, data_mentors,
                                      coordinators, history)
     run_stream(updates, handler, checkpoint, "history_update")
+    return newest_by_employee(updates.sparkSession, f"{out_dir}/employee_history", history.select(*hi.HISTORY_COLUMNS))
 
 
 def employee_history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,11 +276,6 @@ def employee_history_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
     lo = Loaded(spark, data_dir)
     run = progress_dir(spark, data_dir, "staff_updates", "history")
-    apply_updates_incrementally(table_stream(spark, data_dir, "staff_updates"), run,
-                                f"{run}/_checkpoint", lo.employees, lo.t.dev_mentors,
-                                lo.t.data_mentors, lo.t.coordinators, lo.t.staff_history)
-    history = latest_version(spark, f"{run}/employee_history")
-    if history is None:
-        return hi.apply_scd2(lo.t.staff_history, hi.detect_employee_changes(
-            lo.employees, spark.createDataFrame([], lo.t.staff_updates.schema)))
-    return history
+    return apply_updates_incrementally(
+        table_stream(spark, data_dir, "staff_updates"), run, f"{run}/_checkpoint", lo.employees, lo.t.dev_mentors,
+        lo.t.data_mentors, lo.t.coordinators, lo.t.staff_history)

@@ -84,16 +84,38 @@ def test_history_stream_equals_batch(spark, small_dir, loaded):
     folder = split_table(small_dir, "staff_updates", 3)
     out = tempfile.mkdtemp(prefix="stream-out-")
     t = loaded.t
-    inc.apply_updates_incrementally(
+    got = inc.apply_updates_incrementally(
         inc.table_stream(spark, folder, "staff_updates", max_files=1), out,
         os.path.join(out, "_checkpoint"), loaded.employees, t.dev_mentors, t.data_mentors,
-        t.coordinators, t.staff_history)
-    got = latest_version(spark, f"{out}/employee_history").collect()
+        t.coordinators, t.staff_history).collect()
     classified = hi.classify_updates(t.staff_updates, loaded.employees, t.dev_mentors,
                                      t.data_mentors, t.coordinators)
-    want = hi.apply_scd2(t.staff_history,
-                         hi.detect_employee_changes(loaded.employees, hi.applied_updates(classified)))
+    applied = hi.applied_updates(classified)
+    want = hi.apply_scd2(t.staff_history, hi.detect_employee_changes(loaded.employees, applied))
     assert bag(got) == bag(want.collect())
+    current = inc.newest_by_employee(spark, f"{out}/employees", loaded.employees)
+    assert bag(current.collect()) == bag(hi.current_employees(loaded.employees, applied).collect())
+
+
+def test_a_late_update_rebuilds_its_employee_only(spark):
+    start, employees = dt.datetime(2025, 1, 1), "employee_id long, name string, location string, dev_id long, data_id long, coord_id long"
+    staff = spark.createDataFrame([(1, "A", "X", None, None, None), (2, "B", "X", None, None, None)], employees)
+    history = spark.createDataFrame(
+        [(1, 1, "A", "X", None, None, None, start, None, "Y"), (9, 2, "B", "X", None, None, None, start, None, "Y")],
+        "hist_id long, " + employees + ", start_date timestamp_ntz, end_date timestamp_ntz, current_flag string")
+    none = [spark.createDataFrame([], f"{key} long") for key in ("dev_id", "data_id", "coord_id")]
+    folder, out = tempfile.mkdtemp(prefix="updates-"), tempfile.mkdtemp(prefix="stream-out-")
+    batches = [[(1, 1, "A", "Y", 10), (2, 2, "B", "Y", 10)], [(3, 1, "A", "Z", 5)], [(4, 7, "?", "Z", 5)]]
+    for rows in batches:
+        rows = [(seq, e, name, place, None, None, None, start + dt.timedelta(day)) for seq, e, name, place, day in rows]
+        updates = spark.createDataFrame(rows, "seq long, " + employees + ", changed_at timestamp_ntz")
+        updates.coalesce(1).write.mode("append").parquet(f"{folder}/staff_updates.parquet")
+        found = inc.apply_updates_incrementally(
+            inc.table_stream(spark, folder, "staff_updates"), out, f"{out}/_checkpoint", staff, *none, history)
+    rows = sorted((r.employee_id, r.start_date.day, r.location, r.end_date and r.end_date.day, r.current_flag) for r in found.collect())
+    assert rows == [(1, 1, "X", 6, "N"), (1, 6, "Z", 11, "N"), (1, 11, "Y", None, "Y"), (2, 1, "X", 11, "N"), (2, 11, "Y", None, "Y")]
+    written = spark.read.parquet(f"{out}/employee_history").groupBy("batch_id").agg(F.collect_set("employee_id")).collect()
+    assert {r[0]: sorted(r[1]) for r in written} == {0: [1, 2], 1: [1]}
 
 
 def test_single_file_tables_stream_too(spark, small_dir, loaded):
