@@ -113,19 +113,24 @@ def absence_hours_by_month(absence: DataFrame, dim_emp: DataFrame) -> DataFrame:
         return F.datediff(date, F.lit(_dt.date(1970, 1, 1))).cast("long") * 86400
 
     weight = F.when(F.col("reason") == "ANNUAL LEAVE", ANNUAL_LEAVE_HOURS_PER_DAY).otherwise(OTHER_HOURS_PER_DAY)
-    begins, ends = seconds("sdate") + clock_seconds("shour"), seconds("edate") + clock_seconds("ehour")
-    spans = absence.select(
-        name_key("name").alias("_k"), "reason",
-        F.least(begins, ends).alias("_from"), F.greatest(begins, ends).alias("_to"),
-        F.when(ends < begins, -weight).otherwise(weight).alias("_weight"),
-        F.when((begins + ends).isNotNull(), F.sequence(
+    times = absence.select(
+        name_key("name").alias("_k"), "reason", "sdate", "edate",
+        (seconds("sdate") + clock_seconds("shour")).alias("_begins"), (seconds("edate") + clock_seconds("ehour")).alias("_ends"),
+    )
+    spans = times.select(
+        "_k", "reason", F.least("_begins", "_ends").alias("_from"), F.greatest("_begins", "_ends").alias("_to"),
+        F.when(F.col("_ends") < F.col("_begins"), -weight).otherwise(weight).alias("_weight"),
+        F.when((F.col("_begins") + F.col("_ends")).isNotNull(), F.sequence(
             F.trunc(F.least("sdate", "edate"), "MM"), F.trunc(F.greatest("sdate", "edate"), "MM"),
             F.expr("INTERVAL 1 MONTH"))).alias("_months"),
     )
+    # The month and its piece are tested in an aggregate, not a filter: Spark
+    # would push a filter below the cleaning and repeat it.
     piece = F.least("_to", seconds(F.add_months("month", 1))) - F.greatest("_from", seconds(F.col("month")))
     per_key = (
-        spans.select("*", F.explode("_months").alias("month")).where(piece > 0)
-        .groupBy("_k", "reason", "month").agg(F.sum(piece * F.col("_weight")).alias("_w"))
+        spans.select("*", F.explode_outer("_months").alias("month"))
+        .groupBy("_k", "reason", "month")
+        .agg(F.sum(F.when(piece > 0, piece * F.col("_weight"))).alias("_w")).where(F.col("_w").isNotNull())
     )
     return (
         per_key.join(employee_keys(dim_emp), "_k")

@@ -77,10 +77,10 @@ employees AS (
       AND (data_id IS NULL OR data_id IN (SELECT data_id FROM data_mentors))
       AND (coord_id IS NULL OR coord_id IN (SELECT coord_id FROM coordinators))
 ),
-dim_employee AS (
-    SELECT e.employee_id, e.name, e.location, c.name AS coordinator_name
-    FROM employees e
-    LEFT JOIN coordinators c ON e.coord_id = c.coord_id
+named AS (
+    SELECT employee_id, name, location,
+           (SELECT l.name FROM coordinators l WHERE l.coord_id = employees.coord_id) AS coordinator_name
+    FROM employees
 ),
 fact AS (
     SELECT e.employee_id, e.location AS employee_location, a.reason, a.shour, a.ehour, a.sdate, a.edate
@@ -103,5 +103,5 @@ totals AS (
 SELECT d.employee_id, d.name AS employee_name, d.coordinator_name, t.reason,
        CAST(sign(t.w) * floor((abs(t.w) * 100 * 2 + 86400) / 172800) AS DOUBLE) / 100.0 AS total_hours_absent
 FROM totals t
-JOIN dim_employee d ON t.employee_id = d.employee_id
+JOIN named d ON t.employee_id = d.employee_id
 ORDER BY d.employee_id, t.reason

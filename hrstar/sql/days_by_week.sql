@@ -9,14 +9,6 @@ WITH employees AS (
       AND (data_id IS NULL OR data_id IN (SELECT data_id FROM data_mentors))
       AND (coord_id IS NULL OR coord_id IN (SELECT coord_id FROM coordinators))
 ),
-dim_employee AS (
-    SELECT e.employee_id, e.name, e.location, c.name AS coordinator_name,
-           d.name AS dev_mentor_name, m.name AS data_mentor_name
-    FROM employees e
-    LEFT JOIN coordinators c ON e.coord_id = c.coord_id
-    LEFT JOIN dev_mentors d ON e.dev_id = d.dev_id
-    LEFT JOIN data_mentors m ON e.data_id = m.data_id
-),
 parsed AS (
     SELECT t.*,
            CASE WHEN regexp_matches(start_text, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2} [AaPp][Mm]$')
@@ -49,7 +41,7 @@ fact AS (
            l.start_date, l.end_date, l.week_number,
            date_diff('second', l.start_date, l.end_date) AS secs
     FROM loaded l
-    JOIN dim_employee e ON l.employee_id = e.employee_id
+    JOIN employees e ON l.employee_id = e.employee_id
     JOIN projects p ON l.project_id = p.project_id
     JOIN tasks t ON l.task_id = t.task_id
 )

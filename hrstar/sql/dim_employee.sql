@@ -9,12 +9,11 @@ WITH employees AS (
       AND (data_id IS NULL OR data_id IN (SELECT data_id FROM data_mentors))
       AND (coord_id IS NULL OR coord_id IN (SELECT coord_id FROM coordinators))
 ),
-dim_employee AS (
-    SELECT e.employee_id, e.name, e.location, c.name AS coordinator_name,
-           d.name AS dev_mentor_name, m.name AS data_mentor_name
-    FROM employees e
-    LEFT JOIN coordinators c ON e.coord_id = c.coord_id
-    LEFT JOIN dev_mentors d ON e.dev_id = d.dev_id
-    LEFT JOIN data_mentors m ON e.data_id = m.data_id
+named AS (
+    SELECT employee_id, name, location,
+           (SELECT l.name FROM coordinators l WHERE l.coord_id = employees.coord_id) AS coordinator_name,
+           (SELECT l.name FROM dev_mentors l WHERE l.dev_id = employees.dev_id) AS dev_mentor_name,
+           (SELECT l.name FROM data_mentors l WHERE l.data_id = employees.data_id) AS data_mentor_name
+    FROM employees
 )
-SELECT * FROM dim_employee
+SELECT * FROM named
