@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrstar.session import scratch_dir
+from hrstar.sources.sinks import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 BINS = 4096
@@ -38,7 +38,7 @@ def source_targets(
     shared = F.first(F.when(F.col("_level") * F.col("_weight") <= F.col("_limit"), F.col("_level")), True)
     return (
         sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
         .withColumn("_limit", max_repeats * F.col("source_size").cast("double"))
         .withColumn("_weight", F.get(F.array(*[F.lit(float(w)) for w in weights]), turn % len(weights)))
         .withColumn("_total", F.sum("source_size").over(Window.partitionBy()))
@@ -51,6 +51,7 @@ def source_targets(
         .select(
             "source",
             "source_size",
+            "mean_size",
             F.least("_limit", F.coalesce(F.col("_level") * F.col("_weight"), F.lit(0.0))).alias("target"),
         )
     )
@@ -67,17 +68,20 @@ def mix_sources(
 ) -> DataFrame:
     """How many copies of each document a mix of the sources takes.
 
-    A source's target over its size is the number of copies expected of each
-    of its documents.  The whole part is certain; the rest is the inclusion
-    probability of one more copy.  Documents are ranked by their random odds
-    over their inclusion odds (Pareto order sampling), and each source takes
-    them in that order until its words are spent.  The last gap goes to the
-    one unused document that fits it best, so a source misses its target by
-    less than a document.
+    A source's target over its size is the number of copies expected of its
+    documents.  The whole part is certain.  One more copy of some documents
+    makes up the rest: they are ranked by their random odds over their
+    inclusion odds (Pareto order sampling), and a source takes them in that
+    order until its words are spent.  The inclusion odds grow with a
+    document's length, from a quarter to four times those of a mean one; what
+    all odds of a source have in common leaves the order as it is.
+
+    The last gap is filled with unused documents, the longest that fit first,
+    and one that is too long if that brings the source nearer to its target.
 
     The cut in a source's order is found from word sums over ranges of the
-    random number, and only the documents of the range that holds the cut are
-    sorted; no task sees all documents of a source.
+    rank, and only the documents of the range that holds the cut are sorted;
+    no task sees all documents of a source.
 
     Returns id, ``source``, ``size``, ``source_size``, ``target``, ``copies``
     and ``taken`` words.  Random numbers come from the id and ``seed``, so
@@ -85,69 +89,57 @@ def mix_sources(
     without words have size 0 and are taken by the same draw, with 0 words.
     """
     spark = docs.sparkSession
-    path = scratch_dir(spark, "mix-sizes")
-    docs.select(
+    sizes, _ = stage(docs.select(
         F.col(id_col).alias("_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")
-    ).write.parquet(path)
-    sizes = spark.read.parquet(path)
+    ), spark, "mix-sizes")
 
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = (
+    plan, _ = stage(
         source_targets(sizes, weights, max_repeats)
         .withColumn("_whole", F.least(F.lit(max_repeats), F.floor(ratio + 1e-12)).cast("int"))
-        .withColumn("_chance", F.greatest(F.lit(0.0), ratio - F.col("_whole")))
         .withColumn("_budget", F.greatest(F.lit(0.0), F.col("target") - F.col("_whole") * F.col("source_size")))
-    )
+        .withColumn("_partly", ratio > F.col("_whole"))  # other sources take whole copies only
+        .withColumnRenamed("source", "_of"),
+        spark, "mix-plan")
 
     chance = (F.shiftrightunsigned(F.xxhash64("_id", F.lit(seed)), 11) + 0.5) / float(2**53)
-    drawn = sizes.withColumn("_u", chance).withColumn("_bin", F.floor(F.col("_u") * BINS).cast("int"))
+    length = F.greatest(F.lit(0.25), F.least(F.lit(4.0), F.try_divide("size", "mean_size")))
+    pareto = chance / (1 - chance) / length
+    placed = (
+        sizes.join(plan, F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
+        .withColumn("_rank", pareto / (1 + pareto)).withColumn("_bin", F.floor(F.col("_rank") * BINS).cast("int"))
+    )
     in_order = Window.partitionBy("source").orderBy("_bin")
-    cuts = (
-        drawn.groupBy("source", "_bin").agg(F.sum("size").alias("_words"))
+    cuts, _ = stage(
+        placed.groupBy("source", "_bin", "_budget").agg(F.sum("size").alias("_words"))
         .withColumn("_upto", F.sum("_words").over(in_order))
-        .withColumnRenamed("source", "_name")
-        .join(plan.select(F.col("source").alias("_key"), "_budget"), F.col("_name").eqNullSafe(F.col("_key")))
         .where(F.col("_upto") > F.col("_budget"))
-        .groupBy("_name")
-        .agg(F.min(F.struct("_bin", (F.col("_upto") - F.col("_words")).alias("spent"))).alias("_cut"))
-    )
-    plan = plan.join(cuts, F.col("source").eqNullSafe(F.col("_name")), "left").select(
-        F.col("source").alias("_of"), "source_size", "target", "_whole", "_chance", "_budget",
-        F.coalesce("_cut._bin", F.lit(BINS)).alias("_cut"),
-        F.coalesce("_cut.spent", F.lit(0)).alias("_spent"),
-    )
-    plan_path = scratch_dir(spark, "mix-plan")
-    plan.write.parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-
-    placed = drawn.join(plan, F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
-    pareto = F.try_divide(F.col("_u") / (1 - F.col("_u")), F.col("_chance") / (1 - F.col("_chance")))
-    partly = F.col("_chance") > 0  # other sources take whole copies only
-    first = Window.partitionBy("source").orderBy(pareto, "_id")
-    sure = placed.where("_bin != _cut").withColumn("_more", (partly & (F.col("_bin") < F.col("_cut"))).cast("int"))
-    edge = (
-        placed.where("_bin = _cut")
-        .withColumn("_more", (partly & (F.col("_spent") + F.sum("size").over(first) <= F.col("_budget"))).cast("int"))
-    )
-    chosen = sure.unionByName(edge)
-
-    gaps = (
-        chosen.groupBy("source")
-        .agg((F.first("_budget") - F.sum(F.col("_more") * F.col("size"))).alias("_gap"))
-        .withColumnRenamed("source", "_of")
-    )
-    miss = F.abs(F.col("_gap") - F.col("size"))
-    best = (
-        chosen.where("_more = 0 and size > 0 and _whole < " + str(int(max_repeats)))
-        .join(gaps, F.col("source").eqNullSafe(F.col("_of")))
-        .where(miss < F.col("_gap"))
-        .groupBy("_of")
-        .agg(F.min(F.struct(miss.alias("miss"), F.col("_id").alias("id"))).alias("_best"))
-        .select("_of", F.col("_best.id").alias("_fit"))
+        .groupBy(F.col("source").alias("_of"))
+        .agg(F.min(F.struct("_bin", (F.col("_upto") - F.col("_words")).alias("spent"))).alias("_edge"))
+        .select("_of", F.col("_edge._bin").alias("_cut"), F.col("_edge.spent").alias("_spent")),
+        spark, "mix-cuts")
+
+    placed = placed.join(cuts, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of").withColumn(
+        "_cut", F.coalesce("_cut", F.lit(BINS)))
+    first = Window.partitionBy("source").orderBy("_rank", "_id")
+    sure = placed.where("_bin != _cut").withColumn("_more", (F.col("_partly") & (F.col("_bin") < F.col("_cut"))).cast("int"))
+    fits = F.col("_spent") + F.sum("size").over(first) <= F.col("_budget")
+    edge = placed.where("_bin = _cut").withColumn("_more", (F.col("_partly") & fits).cast("int"))
+    chosen, _ = stage(sure.unionByName(edge), spark, "mix-chosen")
+
+    gaps = chosen.groupBy(F.col("source").alias("_of")).agg(
+        (F.first("_budget") - F.sum(F.col("_more") * F.col("size"))).alias("_gap"))
+    unused = (
+        chosen.where((F.col("_more") == 0) & (F.col("size") > 0) & (F.col("_whole") < max_repeats))
+        .join(gaps, F.col("source").eqNullSafe(F.col("_of"))).where("size < 2 * _gap")
+        .groupBy("_of", "_gap", "size").agg(F.min("_id").alias("id"))
+        .groupBy("_of", "_gap").agg(F.sort_array(F.collect_list(F.struct("size", "id")), asc=False).alias("_unused"))
     )
-    copies = F.col("_whole") + F.when(F.col("_id") == F.col("_fit"), 1).otherwise(F.col("_more"))
+    filled, _ = stage(unused.select("_of", _fillers("_gap", "_unused").alias("_fill")), spark, "mix-fill")
+    copies = F.col("_whole") + F.greatest(
+        "_more", F.coalesce(F.array_contains("_fill", F.col("_id")).cast("int"), F.lit(0)))
     return (
-        chosen.join(best, F.col("source").eqNullSafe(F.col("_of")), "left")
+        chosen.join(filled, F.col("source").eqNullSafe(F.col("_of")), "left")
         .withColumn("copies", copies)
         .select(
             F.col("_id").alias(id_col), "source", "size", "source_size", "target", "copies",
@@ -156,6 +148,23 @@ def mix_sources(
     )
 
 
+def _fillers(gap: str, unused: str) -> Column:
+    """Ids of unused documents, one of each size in descending order, that fill a gap of words.
+
+    Each is taken if it fits in what is left.  The shortest that does not fit
+    is added if less than twice what is left in the end.
+    """
+    none = F.transform(F.slice(unused, 1, 0), lambda d: d["id"])
+    start = F.struct(F.col(gap).alias("left"), none.alias("ids"))
+    taken = F.aggregate(unused, start, lambda state, d: F.when(
+        d["size"] <= state["left"],
+        F.struct((state["left"] - d["size"]).alias("left"), F.array_append(state["ids"], d["id"]).alias("ids")),
+    ).otherwise(state))
+    over = F.array_min(F.filter(unused, lambda d: (d["size"] > taken["left"]) & (d["size"] < 2 * taken["left"])))
+    return F.when(over.isNull() | F.array_contains(taken["ids"], over["id"]), taken["ids"]).otherwise(
+        F.array_append(taken["ids"], over["id"]))
+
+
 def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents as the mix takes them: ``copies`` rows each, none where it is 0."""
     taken = mix.where("copies > 0").groupBy(F.col(id_col).alias("_taken")).agg(F.max("copies").alias("_copies"))
