@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENTS = 8  # posting segments per dimension in each block
-INDEX_ROWS = 8192  # vectors per index block
-QUERY_ROWS = 65536  # queries that meet an index block at once
+# Rows per block of vectors and of queries: alike, so both sides are copied as often.
+INDEX_ROWS = QUERY_ROWS = 65_536
 
 FOUND_SCHEMA = "query_id long, vec_id long, score long"
 
