@@ -22,7 +22,7 @@ from hrstar.llm import (
     toxicity,
 )
 from hrstar.llm.encoders import vocabulary_path
-from hrstar.session import scratch_dir
+from hrstar.session import output_dir
 from hrstar.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -82,11 +82,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1024 tokens.
 
-    Each call starts with an empty cache, so that its result and cost do not
-    depend on earlier calls.
+    The cache of counts is kept for each folder of tables, so a later call
+    encodes only texts that are new since.
     """
     counts = token_counts.count_tokens(
-        read_table(spark, data_dir, "documents"), vocabulary_path(VOCABULARY), scratch_dir(spark, "token-counts")
+        read_table(spark, data_dir, "documents"), vocabulary_path(VOCABULARY), output_dir(spark, data_dir, "token-counts")
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
