@@ -134,10 +134,15 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _absences(lo: Loaded) -> DataFrame:
+    """The absences of employees, written once: tests on their times would else repeat the cleaning."""
+    return stage(lo.fact_absence, lo.spark, "fact-absence")[0]
+
+
 def work_during_absence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timesheet rows that claim work while the calendar has the employee absent."""
     lo = Loaded(spark, data_dir)
-    return presence.work_during_absence(ts.number_timesheets(lo.timesheet_unnumbered), lo.fact_absence)
+    return presence.work_during_absence(ts.number_timesheets(lo.timesheet_unnumbered), _absences(lo))
 
 
 def missed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +150,7 @@ def missed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     lo = Loaded(spark, data_dir)
     attendance, _ = stage(lo.attendance, spark, "attendance")
     sessions, _ = stage(star.dim_session(attendance), spark, "sessions")
-    return presence.missed_sessions(attendance, lo.dim_employee, sessions, lo.fact_absence)
+    return presence.missed_sessions(attendance, lo.dim_employee, sessions, _absences(lo))
 
 
 def missing_timesheet_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +162,7 @@ def missing_timesheet_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many employees of each location worked, were absent, or left no record, by weekday."""
     lo = Loaded(spark, data_dir)
-    return presence.daily_staffing(lo.timesheet_unnumbered, lo.fact_absence, lo.employees)
+    return presence.daily_staffing(lo.timesheet_unnumbered, _absences(lo), lo.employees)
 
 
 def suggest_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
