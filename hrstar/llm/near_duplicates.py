@@ -112,26 +112,57 @@ def _buckets(texts: DataFrame) -> DataFrame:
     return rows.join(buckets.select("grp", "size", "leader"), "grp")
 
 
+def _differences(n: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """What sets each text apart from the common n-grams, those that more than half of the texts hold.
+
+    Returns text places and n-gram codes, one entry for each common n-gram that
+    a text lacks and each other one that it has; how many common ones each text
+    holds; and how many there are.  N-grams of a single text are left out.
+    """
+    _, codes, holders = np.unique(grams, return_inverse=True, return_counts=True)
+    common = np.flatnonzero(2 * holders > len(n))
+    rank = np.full(len(holders), -1)
+    rank[common] = np.arange(len(common))
+    texts, ranks = np.repeat(np.arange(len(n)), n), rank[codes]
+    own = np.bincount(texts[ranks >= 0], minlength=len(n))
+    others = (ranks < 0) & (holders[codes] > 1)
+    places, found = [texts[others]], [codes[others]]
+    ends = np.cumsum(n, dtype=np.int64)
+    for at in np.flatnonzero(own < len(common)):
+        mine = ranks[ends[at] - n[at] : ends[at]]
+        lacks = np.ones(len(common), bool)
+        lacks[mine[mine >= 0]] = False
+        found.append(common[lacks])
+        places.append(np.full(len(found[-1]), at))
+    return np.concatenate(places), np.concatenate(found), own, len(common)
+
+
 def linked_texts(n: np.ndarray, grams: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
     """Each text's place and the places after it of the texts that it is linked to.
 
     Texts come in ascending order of ``n``, their numbers of n-grams, and
-    ``grams`` holds their n-grams one text after the other.
+    ``grams`` holds their n-grams one text after the other.  What two texts
+    share follows from an inverted list of their differences from the common
+    n-grams, so texts that are nearly alike are compared on little.
     """
-    ends = np.cumsum(n, dtype=np.int64)
-    starts = ends - n
-    _, codes = np.unique(grams, return_inverse=True)
-    own = np.zeros(len(codes), bool)
+    if len(n) < 2:
+        return
+    places, codes, own, common = _differences(n, grams)
+    order = np.lexsort((places, codes))
+    places, codes = places[order], codes[order]
+    list_ends = np.searchsorted(codes, codes, side="right")
+    by_text = np.argsort(places, kind="stable")
+    bounds = np.searchsorted(places[by_text], np.arange(len(n) + 1))
     last = np.searchsorted(similarity * n, n, side="right")
     for at in range(len(n) - 1):
         others = slice(at + 1, last[at])
         if others.start >= others.stop:
             continue
-        mine = codes[starts[at] : ends[at]]
-        own[mine] = True
-        found = own[codes[ends[at] : ends[others.stop - 1]]]
-        own[mine] = False
-        shared = np.add.reduceat(found, starts[others] - ends[at], dtype=np.int64)
+        entries = by_text[bounds[at] : bounds[at + 1]]
+        later = list_ends[entries] - entries - 1  # entries of later texts in the same lists
+        steps = np.arange(later.sum()) - np.repeat(np.cumsum(later) - later, later)
+        both = np.bincount(places[np.repeat(entries + 1, later) + steps], minlength=len(n))[others]
+        shared = own[at] + own[others] - common + both
         yield at, at + 1 + np.flatnonzero(shared >= similarity * (n[at] + n[others] - shared))
 
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from hrstar.llm.components import connected_components
-from hrstar.llm.near_duplicates import bands_for, drop_near_duplicates, near_duplicates
+from hrstar.llm.near_duplicates import bands_for, drop_near_duplicates, linked_texts, near_duplicates
 
 SCHEMA = "doc_id long, text string, key string, n int, component int"
 
@@ -80,6 +84,19 @@ def test_classes_that_single_links_hold_together_in_large_buckets(spark, monkeyp
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == plain_classes(rows)
 
 
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 12), min_size=1), max_size=12), st.sampled_from([0.3, 0.5, 0.8]))
+def test_links_from_differences_are_those_of_the_full_sets(sets, similarity):
+    sets = sorted(sets, key=len)
+    n = np.array([len(s) for s in sets], np.int32)
+    grams = np.array([g for s in sets for g in sorted(s)], np.int32)
+    found = {(at, int(other)) for at, others in linked_texts(n, grams, similarity) for other in others}
+    assert found == {
+        (a, b) for a, b in combinations(range(len(sets)), 2)
+        if len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b])
+    }
+
+
 def test_rows_without_an_id(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(None, text, "k", 1, 1), (5, text, "k", 1, 1), (7, f"{text} end", "k", 1, 1), (None, "alone", "k", 1, 1)]
