@@ -17,6 +17,7 @@ from hrstar.llm.sampling import bounded_sample
 SAMPLE_DOCUMENTS = 10_000
 LEXICON_SIZE = 5_000
 STEMS = range(3, 9)  # letters of the word beginnings that the lexicon may hold
+HARMLESS_TEXTS = 5  # clean texts that must hold a phrase before it counts as harmless
 
 # Letters and signs that stand in for Latin letters.
 LOOKALIKES = {
@@ -122,6 +123,41 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _phrase_counts(model: ToxicityModel):
+    """Documents of each label that hold each two-word phrase with a lexicon word."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for text, label in zip(*(c.to_pylist() for c in batch.columns)):
+                words = folded_words(text)
+                known = [any(w[:n] in model.weights for n in STEMS) for w in words]
+                pairs = zip(words, words[1:], known, known[1:])
+                counts.update((phrase, label) for phrase in {f"{a} {b}" for a, b, x, y in pairs if x or y})
+        phrases, labels = zip(*counts) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(phrases, pa.string()), pa.array(labels, pa.int32()), pa.array(counts.values(), pa.int64())],
+            ["phrase", "label", "n"],
+        )
+
+    return count
+
+
+def harmless_phrases(sample: DataFrame, model: ToxicityModel, toxic: int, clean: int, most: int) -> list[str]:
+    """Two-word phrases with a lexicon word that clean texts hold clearly more often than toxic ones.
+
+    ``sample`` has a text and its ``label``; ``toxic`` and ``clean`` are its
+    numbers of texts.  At most ``most`` phrases, the most frequent, are given.
+    """
+    counts = sample.mapInArrow(_phrase_counts(model), "phrase string, label int, n long").groupBy("phrase").agg(
+        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
+        F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"),
+    )
+    rarer = (F.col("toxic") + 1) / toxic < F.col("clean") / clean / 2
+    found = counts.where((F.col("clean") >= HARMLESS_TEXTS) & rarer).orderBy(F.desc("clean"), "phrase")
+    return [r["phrase"] for r in found.limit(most).collect()]
+
+
 def fit_toxicity_model(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     sample_documents: int = SAMPLE_DOCUMENTS, lexicon_size: int = LEXICON_SIZE,
@@ -131,7 +167,8 @@ def fit_toxicity_model(
 
     A word beginning enters with the logarithm of how much more often toxic
     texts hold it than others; a longer one only where it says clearly more
-    than its own beginning.  Rows without a label teach nothing.
+    than its own beginning.  Phrases in which clean texts use lexicon words
+    join the given ``exceptions``.  Rows without a label teach nothing.
     """
     sample = bounded_sample(labelled.where(F.col(label_col).isin(0, 1)), sample_documents, id_col)
     sample = sample.select(text_col, F.col(label_col).cast("int").alias("label"))
@@ -156,6 +193,8 @@ def fit_toxicity_model(
             weights[stem] = row["weight"]
 
     model = ToxicityModel(weights, exceptions)
+    learned = harmless_phrases(sample, model, whole["toxic"], whole["clean"], lexicon_size)
+    model.exceptions = (*exceptions, *learned)
     rows = score_toxicity(sample, model, "label", text_col).select("label", "weight", "words").collect()
     found = np.array([tuple(r) for r in rows], float)
     model.slope = _logistic(_inputs(found[:, 1:]), found[:, 0])

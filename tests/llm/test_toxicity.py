@@ -33,6 +33,16 @@ def test_disguised_words_count_and_exceptions_do_not(spark, made_up):
     assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7, 8, 9, 10]
 
 
+def test_phrases_of_clean_texts_are_passed_over(spark, made_up):
+    """The bay is made up too: clean texts name it with the word that is rude elsewhere."""
+    bay = [(1000 + i, f"{PLAIN[i % 3]} near grobnik bay", 0, "", "") for i in range(20)]
+    model = fit_toxicity_model(made_up.union(spark.createDataFrame(bay, SCHEMA)), exceptions=())
+    assert "grobnik bay" in model.exceptions and "you grobnik" not in model.exceptions
+    texts = [(1, "what a grobnik", None, "", ""), (2, "the town of Gr0bnik Bay", None, "", "")]
+    score = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(texts, SCHEMA), model).collect()}
+    assert score[1] >= 0.5 > score[2]
+
+
 def test_folding():
     assert folded_words("St0p, Ｔｈｉｓ 7ime!") == ["stop", "this", "time"]
     assert folded_words(None) == []
