@@ -17,7 +17,7 @@ BIN = 32  # lengths are planned in steps of this many tokens
 BLOCK_TOKENS = 4_000_000  # tokens planned together; bounds a task's memory
 
 PIECE_SCHEMA = (
-    "start long, length long, token_bytes binary, doc_tokens long, sequence_id long, offset long"
+    "start long, length long, token_bytes binary, doc_tokens long, sequence_id long, offset long, row_id long"
 )
 
 
@@ -119,32 +119,37 @@ class _Packer:
     """Packs the documents of one task block by block."""
 
     def __init__(self, window: int, first_sequence: int):
-        self.window, self.sequence = window, first_sequence
+        self.window, self.sequence, self.row = window, first_sequence, first_sequence
         self.docs: list[tuple] = []
         self.tokens = 0
 
-    def add(self, doc_id, start: int, ids: np.ndarray, total: int) -> None:
-        self.docs.append((doc_id, start, ids, total))
+    def add(self, doc_id, ids: np.ndarray) -> None:
+        """Take in a whole document; each gets a number, since ids may repeat."""
+        self._keep((doc_id, self.row), 0, ids, len(ids))
+        self.row += 1
+
+    def _keep(self, doc: tuple, start: int, ids: np.ndarray, total: int) -> None:
+        self.docs.append((doc, start, ids, total))
         self.tokens += len(ids)
 
     def flush(self, last: bool) -> Iterator[tuple]:
         """The pieces of all full sequences; what is left over waits unless this is the last block."""
         docs, self.docs, self.tokens = self.docs, [], 0
         rests = []
-        for doc_id, start, ids, total in docs:
+        for doc, start, ids, total in docs:
             whole = len(ids) - len(ids) % self.window
             for at in range(0, whole, self.window):
-                yield self._piece(doc_id, start + at, ids[at : at + self.window], total, 0)
+                yield self._piece(doc, start + at, ids[at : at + self.window], total, 0)
                 self.sequence += 1
             if whole < len(ids):
-                rests.append((doc_id, start + whole, ids[whole:], total))
+                rests.append((doc, start + whole, ids[whole:], total))
         full, over = plan_sequences(np.array([len(r[2]) for r in rests], np.int64), self.window)
         for pieces in full:
             yield from self._sequence(rests, pieces)
         if not last:
             for rest, first, length in over:
-                doc_id, start, ids, total = rests[rest]
-                self.add(doc_id, start + first, ids[first : first + length], total)
+                doc, start, ids, total = rests[rest]
+                self._keep(doc, start + first, ids[first : first + length], total)
             return
         over, size = deque(over), self.window
         while over:  # sequences of 1024, 512, ... tokens need no padding
@@ -164,13 +169,14 @@ class _Packer:
     def _sequence(self, rests: list[tuple], pieces: list[tuple[int, int, int]]) -> Iterator[tuple]:
         offset = 0
         for rest, first, length in pieces:
-            doc_id, start, ids, total = rests[rest]
-            yield self._piece(doc_id, start + first, ids[first : first + length], total, offset)
+            doc, start, ids, total = rests[rest]
+            yield self._piece(doc, start + first, ids[first : first + length], total, offset)
             offset += length
         self.sequence += 1
 
-    def _piece(self, doc_id, start: int, ids: np.ndarray, total: int, offset: int) -> tuple:
-        return doc_id, start, len(ids), ids.astype("<u4").tobytes(), total, self.sequence, offset
+    def _piece(self, doc: tuple, start: int, ids: np.ndarray, total: int, offset: int) -> tuple:
+        doc_id, row = doc
+        return doc_id, start, len(ids), ids.astype("<u4").tobytes(), total, self.sequence, offset, row
 
 
 def pack_documents(
@@ -186,7 +192,8 @@ def pack_documents(
     One row per piece: the document's id, ``start`` and ``length`` within its
     tokens, the ids as little-endian 32-bit ``token_bytes``, ``doc_tokens``,
     and the piece's ``sequence_id`` and ``offset``.  Every document ends with
-    ``end_token``, so an empty or NULL text is that one token.
+    ``end_token``, so an empty or NULL text is that one token.  Repeated rows
+    are packed as often as they occur; ``row_id`` tells their pieces apart.
 
     Each task packs what it reads, in blocks of bounded size, so documents are
     neither shuffled nor gathered.  Windows that a document fills by itself
@@ -201,21 +208,21 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(tokenizer_path)
         packer = _Packer(window, TaskContext.get().partitionId() << 40)
-        names = [id_col, "start", "length", "token_bytes", "doc_tokens", "sequence_id", "offset"]
+        names = [id_col, "start", "length", "token_bytes", "doc_tokens", "sequence_id", "offset", "row_id"]
         kind = None
 
         def rows(last: bool) -> Iterator[pa.RecordBatch]:
             pieces = list(packer.flush(last))
             for at in range(0, len(pieces), 2000):
                 columns = list(zip(*pieces[at : at + 2000]))
-                kinds = [kind, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+                kinds = [kind, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
         for batch in batches:
             kind = batch.schema.field(0).type
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(encode(text.as_py() or ""), np.uint32(end_token))
-                packer.add(doc_id, 0, ids, len(ids))
+                packer.add(doc_id, ids)
                 if packer.tokens >= BLOCK_TOKENS:
                     yield from rows(last=False)
         if kind is not None:

@@ -57,6 +57,21 @@ def test_real_documents(spark, small_dir):
     assert check_packing(docs, rows, 2048) == 1.0
 
 
+def test_repeated_rows_are_told_apart(spark):
+    """Rows mixed in several times keep all their tokens, each under a number of its own."""
+    rows = [(i % 3, "some text " * (40 + i % 3), "", 0) for i in range(12)]
+    pieces = pack_documents(spark.createDataFrame(rows, SCHEMA), PATH, end_token=1, window=64).collect()
+    by_row = defaultdict(list)
+    for p in pieces:
+        by_row[p.row_id].append(p)
+    assert sorted(own[0].doc_id for own in by_row.values()) == sorted(r[0] for r in rows)
+    tokenizer = Tokenizer.from_file(PATH)
+    for own in by_row.values():
+        own.sort(key=lambda p: p.start)
+        ids = np.frombuffer(b"".join(p.token_bytes for p in own), "<u4").tolist()
+        assert ids == [*tokenizer.encode("some text " * (40 + own[0].doc_id)).ids, 1]
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), PATH, end_token=1).count() == 0
 
