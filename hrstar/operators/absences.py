@@ -119,7 +119,9 @@ def classify_absence_load(merged: DataFrame) -> DataFrame:
         "_ehour": blank_to_null(strip_unicode("ehour")),
         "_city": blank_to_null("city"),
     }
-    df = merged.select(*CLEAN_ABSENCE_COLUMNS, *[v.alias(k) for k, v in staged.items()])
+    # Unfolding a list of one gives each value once a row; tests on plain columns would repeat the parsing.
+    values = F.struct(*[v.alias(k) for k, v in staged.items()])
+    df = merged.select(*CLEAN_ABSENCE_COLUMNS, F.inline_outer(F.array(values)))
     reason = (F.when(F.col("_sdate").isNull(), F.lit("sdate is not a M/d/yyyy date"))
               .when(F.col("_edate").isNull(), F.lit("edate is not a M/d/yyyy date")))
     for column, width in ABSENCE_WIDTHS:
