@@ -162,8 +162,9 @@ def fact_timesheet(timesheet: DataFrame, dim_emp: DataFrame, projects: DataFrame
     p = projects.select("project_id", "description")
     t = tasks.select("task_id", F.col("description").alias("task_description"))
     secs = seconds_between("start_date", "end_date")
+    # One employee may hold much of the rows: Spark splits those between tasks, and none of them has to sort its part.
     return (
-        timesheet.join(e, "employee_id").join(p, "project_id").join(t, "task_id")
+        timesheet.join(e.hint("shuffle_hash"), "employee_id").join(p, "project_id").join(t, "task_id")
         .select("employee_id", "employee_name", "project_id", "description", "task_id",
                 "task_description", "location", "work_type", "created_at", "start_date",
                 "end_date", "week_number",

@@ -11,6 +11,7 @@ from hrstar.functions.text import too_wide
 from hrstar.functions.times import parse_day_first_12h, seconds_between, wall_clock
 from hrstar.operators.keys import assign_keys
 from hrstar.operators.lookups import flag_exists
+from hrstar.operators.skew import join_frequent_rows
 
 TIMESHEET_COLUMNS = ["id_timesheet", "employee_id", "project_id", "task_id", "location",
                      "work_type", "created_at", "start_date", "end_date", "week_number"]
@@ -25,7 +26,7 @@ def timesheet_rules():
         ("start on a weekend", F.dayofweek("start_date").isin(1, 7)),
         ("end on a weekend", F.dayofweek("end_date").isin(1, 7)),
         ("project and task not an allowed pair", ~F.col("_pair_ok")),
-        ("employee_id NULL or not in employees", ~F.col("_emp_ok")),
+        ("employee_id NULL or not in employees", F.col("_emp_ok").isNull()),
         ("project_id NULL or not in projects", ~F.col("_project_ok")),
         ("task_id NULL or not in tasks", ~F.col("_task_ok")),
         ("location over 10 bytes", too_wide("location", 10)),
@@ -40,15 +41,17 @@ def classify_timesheets(rows: DataFrame, employees: DataFrame, projects: DataFra
 
     ``status`` is NULL for a loaded line, ``skipped`` when the start or end
     text is missing or does not parse, else ``failed`` at the first broken
-    rule.  Existence checks are left joins to distinct keys.
+    rule.  Existence checks are left joins to distinct keys; one employee may
+    have so many lines that they are dealt over several tasks.
     """
     df = rows.select(
         *SOURCE_COLUMNS, "created_at",
         parse_day_first_12h("start_text").alias("start_date"),
         parse_day_first_12h("end_text").alias("end_date"),
     )
+    known = employees.select("employee_id").distinct().withColumn("_emp_ok", F.lit(True))
+    df = join_frequent_rows(df, known, "employee_id", ["start_date", "project_id", "task_id"], "left")
     df = flag_exists(df, ["project_id", "task_id"], project_tasks, ["project_id", "task_id"], "_pair_ok")
-    df = flag_exists(df, ["employee_id"], employees, ["employee_id"], "_emp_ok")
     df = flag_exists(df, ["project_id"], projects, ["project_id"], "_project_ok")
     df = flag_exists(df, ["task_id"], tasks, ["task_id"], "_task_ok")
     skipped = F.col("start_date").isNull() | F.col("end_date").isNull()
