@@ -16,11 +16,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrstar.llm.sampling import bounded_sample
-
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 20_000
-PRECISION = 0.95  # what a threshold must reach on the sample
+PRECISION = 0.95  # what a threshold must reach on the examples held out
 
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -48,6 +45,7 @@ CUES = re.compile(
 CUE_WORDS = (("mail ", "contact: "), ("ip ", "server "), ("card ", "visa: "), ("tel. ", "call ", "phone: "))
 VARIANTS = 8  # rewritten forms of a certain span, and as many plain numbers in its place
 AT_ONCE = 1 << 16  # candidates judged together
+APART = "\0" * 64  # more than what counts as near a span
 
 
 def passes_luhn(digits: str) -> bool:
@@ -291,8 +289,8 @@ def plain_number(draw: random.Random) -> str:
     ])
 
 
-def examples(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Labels, features and whether to hold out, for candidates in rewritten parts of the text.
+def examples(text: str) -> Iterator[tuple[str, list[tuple[int, int, int]], list[bool], bool]]:
+    """Rewritten parts of the text, with their candidates, what these are examples of, and whether to hold them out.
 
     One certain span of each kind is rewritten in its place, several times.
 
@@ -325,49 +323,72 @@ def examples(text: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             taken = covered(written, certain_spans(written))
             spans = [s for s in candidates(written) if s[1] < last and s[2] > first and not any(taken[s[1] : s[2]])]
             if spans:
-                labels = np.array([float(not turn % 2 and s in places) for s in spans])
-                yield labels, span_features(written, np.array(spans)), np.full(len(spans), turn // 2 % 4 == 3)
+                yield written, spans, [not turn % 2 and s in places for s in spans], turn // 2 % 4 == 3
+
 
+def measured(found: Iterable[tuple[str, list[tuple[int, int, int]], list[bool], bool]]) -> Iterator[pa.RecordBatch]:
+    """Label, kind, whether to hold out and features of ``examples``, alike ones counted.
 
-def fit_span_model(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_documents: int = SAMPLE_DOCUMENTS
-) -> SpanModel:
-    """Boosted trees that learn from the certain spans of about ``sample_documents`` texts.
+    Many parts are measured as one text, far enough apart not to be near each other.
+    """
+    def batch() -> pa.RecordBatch:
+        features = span_features(APART.join(parts), np.array(spans))
+        rows = np.column_stack([labels, held, np.minimum(features, 2**15 - 1)]).astype(np.int16)
+        alike, counts = np.unique(rows, axis=0, return_counts=True)
+        x = pa.FixedSizeListArray.from_arrays(pa.array(alike[:, 2:].ravel()), alike.shape[1] - 2)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(alike[:, 0].astype(float)), pa.array(alike[:, 2].astype(np.int32)), pa.array(alike[:, 1] > 0),
+             x.cast(pa.list_(pa.int16())), pa.array(counts)],
+            ["label", "kind", "held", "x", "n"],
+        )
+
+    parts, spans, labels, held, at = [], [], [], [], 0
+    for written, some, right, hold in found:
+        parts.append(written)
+        spans += [(kind, at + start, at + end) for kind, start, end in some]
+        labels += right
+        held += [hold] * len(some)
+        at += len(written) + len(APART)
+        if len(spans) >= AT_ONCE:
+            yield batch()
+            parts, spans, labels, held, at = [], [], [], [], 0
+    if spans:
+        yield batch()
+
+
+def fit_span_model(docs: DataFrame, text_col: str = "text") -> SpanModel:
+    """Boosted trees that learn from the certain spans of all texts.
 
     The spans are rewritten in forms that the fixed patterns miss, and plain
     numbers such as dates and prices are put in their places, so the trees
     learn what the patterns cannot tell them; see ``examples``.  For each
     kind, the threshold is the lowest chance at which the accepted ones among
     the examples held out reach ``PRECISION``; a kind without examples gets
-    none accepted.
+    none accepted.  Examples with the same features are one row with their
+    number as its weight, so there are far fewer rows than examples.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [pair for text in filter(None, batch.column(0).to_pylist()) for pair in examples(text)]
-            if found:
-                labels, features, held = map(np.concatenate, zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(labels), pa.array(features[:, 0].astype(np.int32)), pa.array(held),
-                     pa.array(list(features), pa.list_(pa.float64()))],
-                    ["label", "kind", "held", "x"],
-                )
-
-    sample = bounded_sample(docs, sample_documents, id_col).select(text_col)
-    # Every task of the scan makes examples; there are few enough of them to be spread over four partitions.
-    rows = sample.mapInArrow(learn, "label double, kind int, held boolean, x array<double>").repartition(4).persist()
+        texts = (text.as_py() for batch in batches for text in batch.column(0))
+        return measured(example for text in texts if text for example in examples(text))
+
+    made = docs.select(text_col).mapInArrow(learn, "label double, kind int, held boolean, x array<smallint>, n long")
+    counted = made.groupBy("label", "kind", "held", "x").agg(F.sum("n").cast("double").alias("n"))
+    # The trees pass over the rows some hundred times, so one task for each core is enough.
+    rows = counted.coalesce(docs.sparkSession.sparkContext.defaultParallelism).persist()
     none = SpanModel([], (2.0,) * len(KINDS))
     if rows.where("NOT held").select("label").distinct().count() < 2:
         rows.unpersist()
         return none
-    data = rows.select("label", "kind", "held", array_to_vector("x").alias("features"))
-    fitted = GBTClassifier(maxIter=16, maxDepth=5, maxBins=32, stepSize=0.3, seed=3).fit(data.where("NOT held"))
+    data = rows.select("label", "kind", "held", "n", array_to_vector(F.col("x").cast("array<double>")).alias("features"))
+    fitted = GBTClassifier(maxIter=16, maxDepth=5, maxBins=32, stepSize=0.3, seed=3, weightCol="n").fit(data.where("NOT held"))
     trees = [(w, _tree(t._java_obj.rootNode())) for w, t in zip(fitted.treeWeights, fitted.trees)]
     percent = F.floor(100 * F.element_at(vector_to_array("probability"), 2)).cast("int")
-    counts = fitted.transform(data.where("held")).groupBy("kind", "label", percent.alias("percent")).count().collect()
+    counts = fitted.transform(data.where("held")).groupBy("kind", "label", percent.alias("percent")).agg(
+        F.sum("n").alias("n")).collect()
     rows.unpersist()
     tally = np.zeros((len(KINDS), 2, 101))
     for row in counts:
-        tally[row["kind"], int(row["label"]), row["percent"]] += row["count"]
+        tally[row["kind"], int(row["label"]), row["percent"]] += row["n"]
     wrong, right = tally[:, :, ::-1].cumsum(axis=2)[:, :, ::-1].transpose(1, 0, 2)
     precise = (right > 0) & (right >= PRECISION * (right + wrong))
     thresholds = (float(p.argmax()) / 100 if p.any() else 2.0 for p in precise)

@@ -8,7 +8,19 @@ from __future__ import annotations
 import random
 import re
 
-from hrstar.llm.personal_data import SpanModel, candidates, certain_spans, find_personal_data, fit_span_model
+import numpy as np
+from pyspark.sql import functions as F
+
+from hrstar.llm.personal_data import (
+    SpanModel,
+    candidates,
+    certain_spans,
+    examples,
+    find_personal_data,
+    fit_span_model,
+    measured,
+    span_features,
+)
 
 SCHEMA = "doc_id long, text string, spans string, kind int"
 
@@ -134,6 +146,21 @@ def test_nine_in_ten_planted_spans_are_found(spark):
     assert min(recall) >= 0.9, recall
 
 
+def test_every_text_teaches_the_model(spark):
+    """Of many texts, just one has a number, made up for the test."""
+    told = F.when(F.col("doc_id") == 59_999, "call +40 721 555 010 now").otherwise("no number").alias("text")
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").select("doc_id", told)
+    assert fit_span_model(docs).trees
+
+
+def test_parts_measured_together_are_as_if_alone():
+    text = "from host 10.1.2.3 or jo@example.org, call +40 721 555 010 today"
+    made = list(examples(text))
+    alone = [(float(right), *span_features(part, np.array([span]))[0]) for part, spans, labels, _ in made for span, right in zip(spans, labels)]
+    together = [(label, *x) for batch in measured(made) for label, _, _, x, n in zip(*(c.to_pylist() for c in batch.columns)) for _ in range(n)]
+    assert sorted(together) == sorted(alone)
+
+
 def test_no_examples(spark):
     docs = spark.createDataFrame([(1, "no numbers here", "x", 1)], SCHEMA)
     model = fit_span_model(docs)
