@@ -7,7 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from hrstar.operators import attendance as at
+from hrstar.sources.participants import FILES_AT_ONCE
 
 HEADER = "Name\tFirst Join\tLast Leave\tIn-Meeting Duration\tEmail\tParticipant ID (UPN)\tRole"
 
@@ -80,3 +83,19 @@ def test_clean_rows(spark):
     late = got[("/in/ETL_Session1.csv", "Late Leaver")]
     assert late["calculated_duration"] == "0:00:15" and late["duration_minutes"] == 0.2
     assert got[("/in/ETL_Session6.csv", "Cid")]["duration_minutes"] == 30.0
+
+
+def test_rows_are_handed_on_after_few_files(spark):
+    """However many files Spark passes at once, few are held parsed."""
+    class Files:
+        def where(self, *_):
+            return self
+
+        select = where
+
+        def mapInArrow(self, parse, schema):
+            return parse
+
+    batch = pa.RecordBatch.from_pydict({"path": [f"/in/{n}.csv" for n in range(1000)], "content": [GOOD] * 1000})
+    sizes = [some.num_rows for some in at.parse_meeting_reports(Files())(iter([batch]))]
+    assert sum(sizes) == 1000 and max(sizes) <= FILES_AT_ONCE
