@@ -114,3 +114,24 @@ def test_a_second_delivery_adds_only_new_lines(spark, small_dir):
     want = Loaded(spark, small_dir).timesheet_unnumbered.select("sheet_file", "line_no").distinct().count()
     assert len({r.id_timesheet for r in rows}) == len({r[1:] for r in rows}) == len(rows) == want + 1
     assert min(r.id_timesheet for r in rows) == 500
+
+
+def test_delivered_files_are_parsed_once(spark, small_dir, monkeypatch):
+    folder, tables, parsed = tempfile.mkdtemp(prefix="deliveries-"), Loaded(spark, small_dir).t, spark.sparkContext.accumulator(0)
+    cf.write_csv(tables.calendar_rows.select(*file_jobs.CALENDAR_FILE), f"{folder}/calendar", {})
+    cf.write_csv(tables.timesheet_rows.select(*file_jobs.TIMESHEET_FILE), f"{folder}/timesheets", {})
+    cf.write_csv(tables.staff.select(*file_jobs.STAFF_FILE), f"{folder}/staff", {})
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    def counted(session, path, columns):
+        rows = cf.read_csv(session, path, columns)
+        return rows if path.endswith("/staff") else rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(file_jobs, "read_csv", counted)
+    found = {r.load: r for r in file_jobs.load_deliveries(spark, folder, small_dir).collect()}
+    assert parsed.value == tables.calendar_rows.count() + tables.timesheet_rows.count()
+    assert found["timesheet"].input_rows == tables.timesheet_rows.count()
